@@ -60,3 +60,7 @@ def encode_flag(c: str | Column) -> Column:
     """1 for exactly ``Yes``, 0 for exactly ``No``, NULL for anything else."""
     c = _col(c)
     return F.when(c == FLAG_YES, F.lit(1)).when(c == FLAG_NO, F.lit(0)).cast("int")
+
+
+# The missing-value tokens as a SQL list, for the check queries of other modules.
+MISSING_TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)

@@ -35,7 +35,7 @@ def decimal_label(c: str | Column, digits: int, suffix: str = "") -> Column:
     as_decimal = units.try_cast("decimal(38,0)") / F.lit(int(10**digits)).cast(
         "decimal(38,0)"
     )
-    text = F.format_string(f"%.{digits}f", as_decimal.cast(f"decimal(38,{digits})"))
+    text = as_decimal.cast(f"decimal(38,{digits})").cast("string")
     trimmed = F.regexp_replace(text, r"(\.\d*?\d)0+$", "$1")
     # a negative value that rounds to zero prints as -0.0, like the double it is
     signed = F.when(

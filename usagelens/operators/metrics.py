@@ -81,3 +81,37 @@ def usage_quadrants(
     return summary.select(
         KEY, HOURS, RATIO, USERS, quadrant_column(hours_threshold, ratio_threshold).alias("quadrant")
     )
+
+
+# ---- SQL statements of the same results, for checking ----------------------------
+
+# Mean hours per thousand user records.
+HOURS_PER_1K_USERS_SQL = """
+SELECT Most_Used_Platform, Avg_Daily_Usage_Hours, User_Count,
+       CASE WHEN User_Count <> 0
+            THEN Avg_Daily_Usage_Hours / (CAST(User_Count AS DOUBLE) / CAST(1000 AS DOUBLE))
+       END AS Hours_per_1k_Users
+FROM platform_stats
+"""
+
+# Quadrant of hours against verified share, split at 2.0 hours and a 0.5 ratio.
+USAGE_QUADRANTS_SQL = """
+SELECT Most_Used_Platform, Avg_Daily_Usage_Hours, Verified_Account_Ratio, User_Count,
+       CASE WHEN Avg_Daily_Usage_Hours IS NULL OR Verified_Account_Ratio IS NULL THEN NULL
+            WHEN Avg_Daily_Usage_Hours >= 2.0 AND Verified_Account_Ratio >= 0.5 THEN 'both_high'
+            WHEN Avg_Daily_Usage_Hours >= 2.0 THEN 'hours_only'
+            WHEN Verified_Account_Ratio >= 0.5 THEN 'ratio_only'
+            ELSE 'both_low' END AS quadrant
+FROM platform_stats
+"""
+
+# The summary with both measures rounded half to even at two places, in double.
+ROUND_METRICS_SQL = """
+SELECT Most_Used_Platform,
+       round_even(Avg_Daily_Usage_Hours * CAST(100 AS DOUBLE), 0) / CAST(100 AS DOUBLE)
+         AS Avg_Daily_Usage_Hours,
+       round_even(Verified_Account_Ratio * CAST(100 AS DOUBLE), 0) / CAST(100 AS DOUBLE)
+         AS Verified_Account_Ratio,
+       User_Count
+FROM platform_stats
+"""

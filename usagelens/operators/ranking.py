@@ -50,3 +50,12 @@ def add_positions(df: DataFrame, order, name: str = "rank_position") -> DataFram
         )
         .drop("_pid", "_local", "_offset")
     )
+
+
+# Platforms numbered by user records, most first, names breaking ties.
+POPULARITY_RANKING_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY User_Count DESC, Most_Used_Platform) AS INTEGER)
+         AS rank_position,
+       Most_Used_Platform, User_Count
+FROM platform_stats
+"""

@@ -161,3 +161,12 @@ def exact_duplicate_rows(records: DataFrame, columns=RAW_COLUMNS) -> DataFrame:
         .where(F.col("copies") > 1)
         .select(*cols, "copies")
     )
+
+
+# The flag encoding of every record.
+FLAG_ENCODE_SQL = """
+SELECT verified_account,
+       CAST(CASE verified_account WHEN 'Yes' THEN 1 WHEN 'No' THEN 0 END AS INTEGER)
+         AS Verified_Account_Num
+FROM user_records
+"""

@@ -19,14 +19,21 @@ def total_column() -> Column:
     return (F.col("read_s") + F.col("process_s")) + F.col("load_s")
 
 
-def run_stage_totals(run_log: DataFrame) -> DataFrame:
-    """One row per distinct (run, mode) with its stage seconds and total."""
+def run_stage_totals(run_log: DataFrame, deduplicate: bool = True) -> DataFrame:
+    """One row per distinct (run, mode) with its stage seconds and total.
+
+    A logged run log repeats a row only as an exact copy, so de-duplicating
+    on ``(run_id, mode)`` keeps one of identical rows.  ``deduplicate=False``
+    keeps every input row, for logs whose rows are all distinct by design.
+    """
     rows = run_log.select(
         F.col("run_id").cast("bigint").alias("run_id"),
         "mode",
         F.col("mode_order").cast("int").alias("mode_order"),
         *[F.col(s).cast("double").alias(s) for s in STAGES],
-    ).dropDuplicates(["run_id", "mode"])
+    )
+    if deduplicate:
+        rows = rows.dropDuplicates(["run_id", "mode"])
     return rows.withColumn("total_s", total_column())
 
 
@@ -35,7 +42,7 @@ def _winner_struct() -> Column:
     return F.struct(F.col("total_s"), F.col("mode_order"), F.col("mode"))
 
 
-def fastest_mode(run_log: DataFrame, deduplicate: bool = True) -> DataFrame:
+def fastest_mode(run_log: DataFrame) -> DataFrame:
     """Per run: the mode with the smallest finished total, the earlier mode on ties.
 
     Copies of a row cannot change a minimum, so duplicates need no separate
@@ -91,3 +98,58 @@ def run_log_gaps(run_log: DataFrame, expected=EXPECTED_MODES) -> DataFrame:
         )
         .where((F.size("missing_modes") > 0) | (F.size("unfinished_modes") > 0))
     )
+
+
+# ---- SQL statements of the same results, for checking ----------------------------
+
+# Stage seconds and total per distinct (run, mode).
+RUN_STAGE_TOTALS_SQL = """
+SELECT DISTINCT run_id, mode, mode_order, read_s, process_s, load_s,
+       read_s + process_s + load_s AS total_s
+FROM run_timings
+"""
+
+# Per run, the finished mode with the smallest total, the earlier mode on ties.
+FASTEST_MODE_SQL = """
+WITH t AS (
+  SELECT DISTINCT run_id, mode, mode_order, read_s + process_s + load_s AS total_s
+  FROM run_timings
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY total_s, mode_order) AS rn
+  FROM t WHERE total_s IS NOT NULL
+)
+SELECT run_id, mode, total_s FROM ranked WHERE rn = 1
+"""
+
+# Per mode: runs finished, runs won and the mean finished total.
+MODE_WIN_COUNTS_SQL = f"""
+WITH t AS (
+  SELECT DISTINCT run_id, mode, mode_order, read_s + process_s + load_s AS total_s
+  FROM run_timings
+), w AS ({FASTEST_MODE_SQL})
+SELECT t.mode, CAST(min(t.mode_order) AS INTEGER) AS mode_order,
+       count(t.total_s) AS runs_finished, count(w.run_id) AS runs_won,
+       avg(t.total_s) AS avg_total_s
+FROM t LEFT JOIN w ON t.run_id = w.run_id AND t.mode = w.mode
+GROUP BY t.mode
+"""
+
+# Runs lacking an expected mode or holding a mode with an unfinished stage.
+RUN_LOG_GAPS_SQL = """
+WITH per_run AS (
+  SELECT run_id,
+         list(DISTINCT mode) AS modes,
+         coalesce(list(DISTINCT mode) FILTER (
+           WHERE read_s IS NULL OR process_s IS NULL OR load_s IS NULL), []) AS unfinished
+  FROM run_timings GROUP BY run_id
+), gaps AS (
+  SELECT run_id,
+         list_filter(['single', 'hybrid', 'parallel'], lambda m: NOT list_contains(modes, m))
+           AS missing_modes,
+         list_filter(['single', 'hybrid', 'parallel'], lambda m: list_contains(unfinished, m))
+           AS unfinished_modes
+  FROM per_run
+)
+SELECT run_id, missing_modes, unfinished_modes FROM gaps
+WHERE len(missing_modes) > 0 OR len(unfinished_modes) > 0
+"""

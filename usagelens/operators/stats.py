@@ -91,3 +91,47 @@ def standardize(summary: DataFrame) -> DataFrame:
         z_score(F.col(HOURS), *stats[HOURS]).alias("z_hours"),
         z_score(F.col(RATIO), *stats[RATIO]).alias("z_ratio"),
     )
+
+
+# ---- SQL statements of the same results, for checking ----------------------------
+
+# Z-scores over the finite values of each measure, population deviation.
+STANDARDIZE_SQL = """
+WITH m AS (
+  SELECT avg(Avg_Daily_Usage_Hours) FILTER (WHERE isfinite(Avg_Daily_Usage_Hours)) AS mh,
+         stddev_pop(Avg_Daily_Usage_Hours) FILTER (WHERE isfinite(Avg_Daily_Usage_Hours)) AS sh,
+         avg(Verified_Account_Ratio) FILTER (WHERE isfinite(Verified_Account_Ratio)) AS mr,
+         stddev_pop(Verified_Account_Ratio) FILTER (WHERE isfinite(Verified_Account_Ratio)) AS sr
+  FROM platform_stats
+)
+SELECT Most_Used_Platform,
+       CASE WHEN NOT isfinite(Avg_Daily_Usage_Hours) THEN NULL
+            WHEN sh = 0 THEN 0.0 ELSE (Avg_Daily_Usage_Hours - mh) / sh END AS z_hours,
+       CASE WHEN NOT isfinite(Verified_Account_Ratio) THEN NULL
+            WHEN sr = 0 THEN 0.0 ELSE (Verified_Account_Ratio - mr) / sr END AS z_ratio
+FROM platform_stats, m
+"""
+
+# Pearson correlation of every ordered pair of the three metrics.
+METRIC_CORRELATION_SQL = """
+WITH v AS (
+  SELECT Avg_Daily_Usage_Hours AS h, Verified_Account_Ratio AS r,
+         CAST(User_Count AS DOUBLE) AS u
+  FROM platform_stats
+), c AS (
+  SELECT corr(h, h) AS hh, corr(h, r) AS hr, corr(h, u) AS hu,
+         corr(r, r) AS rr, corr(r, u) AS ru, corr(u, u) AS uu
+  FROM v
+), pairs AS (
+  SELECT 'Avg_Daily_Usage_Hours' AS metric_a, 'Avg_Daily_Usage_Hours' AS metric_b, hh AS x FROM c
+  UNION ALL SELECT 'Avg_Daily_Usage_Hours', 'Verified_Account_Ratio', hr FROM c
+  UNION ALL SELECT 'Avg_Daily_Usage_Hours', 'User_Count', hu FROM c
+  UNION ALL SELECT 'Verified_Account_Ratio', 'Avg_Daily_Usage_Hours', hr FROM c
+  UNION ALL SELECT 'Verified_Account_Ratio', 'Verified_Account_Ratio', rr FROM c
+  UNION ALL SELECT 'Verified_Account_Ratio', 'User_Count', ru FROM c
+  UNION ALL SELECT 'User_Count', 'Avg_Daily_Usage_Hours', hu FROM c
+  UNION ALL SELECT 'User_Count', 'Verified_Account_Ratio', ru FROM c
+  UNION ALL SELECT 'User_Count', 'User_Count', uu FROM c
+)
+SELECT metric_a, metric_b, CASE WHEN isfinite(x) THEN x END AS corr FROM pairs
+"""

@@ -16,7 +16,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from usagelens.functions.cleaning import encode_flag, is_missing, null_if_missing, parse_minutes
+from usagelens.functions.cleaning import (
+    MISSING_TOKENS_SQL,
+    encode_flag,
+    is_missing,
+    null_if_missing,
+    parse_minutes,
+)
 
 KEY = "Most_Used_Platform"
 SUMMARY_COLUMNS = (KEY, "Avg_Daily_Usage_Hours", "Verified_Account_Ratio", "User_Count")
@@ -206,3 +212,25 @@ def usage_quantiles(records: DataFrame, accuracy: int = 10000) -> DataFrame:
 def present_platform(c: str = "platform") -> Column:
     """The platform text, NULL when missing (exported for other modules)."""
     return null_if_missing(c)
+
+
+# ---- SQL statements of the same results, for checking ----------------------------
+_PRESENT_PLATFORM_SQL = (
+    f"platform IS NOT NULL AND platform <> '' AND platform NOT IN ({MISSING_TOKENS_SQL})"
+)
+
+# Records per present platform text.
+USER_COUNT_SQL = f"""
+SELECT platform AS Most_Used_Platform, count(*) AS User_Count
+FROM user_records WHERE {_PRESENT_PLATFORM_SQL}
+GROUP BY platform
+"""
+
+# Yes / (Yes + No) per present platform text.
+VERIFIED_RATIO_SQL = f"""
+SELECT platform AS Most_Used_Platform,
+       avg(CASE verified_account WHEN 'Yes' THEN 1.0::DOUBLE WHEN 'No' THEN 0.0::DOUBLE END)
+         AS Verified_Account_Ratio
+FROM user_records WHERE {_PRESENT_PLATFORM_SQL}
+GROUP BY platform
+"""

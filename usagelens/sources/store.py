@@ -98,3 +98,7 @@ class JdbcTableStore:
             and other.url == self.url
             and name.upper() == other_name.upper()
         )
+
+
+# Every row and column of the stored summary: what reading it back must give.
+TABLE_SCAN_SQL = "SELECT * FROM platform_stats"
