@@ -37,9 +37,10 @@ def decimal_label(c: str | Column, digits: int, suffix: str = "") -> Column:
     )
     text = as_decimal.cast(f"decimal(38,{digits})").cast("string")
     trimmed = F.regexp_replace(text, r"(\.\d*?\d)0+$", "$1")
-    # a negative value that rounds to zero prints as -0.0, like the double it is
+    # a negative value (or -0.0) that rounds to zero prints as -0.0, like the
+    # double it is; atan2(0, x) is pi exactly when x carries a minus sign
     signed = F.when(
-        (units == 0) & _col(c).cast("string").startswith("-"),
+        (units == 0) & (F.atan2(F.lit(0.0), _col(c)) > 0),
         F.concat(F.lit("-"), trimmed),
     ).otherwise(trimmed)
     label = F.concat(signed, F.lit(suffix)) if suffix else signed
