@@ -56,3 +56,29 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+# Row bound under which a small side of a join is broadcast.  Broadcast
+# tables here are per-file or per-partition tables of a few columns, so this
+# bound keeps a broadcast well under a hundred megabytes.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df, max_rows: int = BROADCAST_MAX_ROWS):
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
+
+    The count runs on ``df`` as given, so pass a checkpointed or cheap frame;
+    beyond the bound the join is left to Spark's shuffle join (with AQE's
+    skew handling) instead of shipping a large table to every executor.
+    """
+    from pyspark.sql import functions as F
+
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
+def checkpointed(df):
+    """``df`` written to the shared checkpoint folder, with its lineage cut."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagelens.config import target_table_name
+from usagelens.config import checkpointed, target_table_name
 from usagelens.operators.records import quarantine_reasons
 from usagelens.operators.runlog import fastest_mode
 from usagelens.operators.summary import (
@@ -77,7 +77,7 @@ def validate_export_files(lines: DataFrame, store, rejected: str = REJECTED_FILE
     The status table holds one row per file; it is checkpointed so the
     side table and the returned frame come from one evaluation.
     """
-    status = validate_csv_files(lines).checkpoint(eager=True)
+    status = checkpointed(validate_csv_files(lines))
     store.write_replace(status.where(F.col("status") != STATUS_OK), rejected)
     return status
 

@@ -6,11 +6,11 @@ expression, quoted fields are unquoted, and columns are bound by the header
 name of their own file, never by position.  Files with a missing required
 column or a data row longer than the header are rejected whole.
 
-Plan shape: the header lines are a filter of the same scan and are joined
-to the data lines on ``file_id``.  The per-file table is small next to the
-lines, so the join is normally broadcast (Spark checks its size); when there
-are very many files it becomes a sort-merge join on ``file_id`` and the
-validation aggregate and the ok-file semi join reuse that partitioning.
+Plan shape: the header lines are a filter of the same scan.  Headers and
+file statuses are per-file tables (one row per file): they are checkpointed
+and broadcast after a row-count check, so the data lines are parsed where
+they are read and never shuffled by file.  Only when the number of files
+passes the bound do the joins fall back to shuffle joins on ``file_id``.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from usagelens.config import broadcast_if_small, checkpointed
 from usagelens.functions.cleaning import null_if_missing
 
 # Header names every export file must carry, and the output column each feeds.
@@ -27,9 +28,12 @@ REQUIRED_HEADERS = {
     "Verified Account": "verified_account",
 }
 
-# A comma followed by an even number of double quotes up to the end of the
-# line lies outside any quoted field.
-_SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field per match, each match opening with the comma before its field (a
+# comma is put in front of the line): a quoted field (doubled quotes inside)
+# that ends at a comma or the line's end, else everything up to the next
+# comma.  The quoted branch is an unrolled loop, so matching is linear in the
+# line length and needs no backtracking stack for long fields.
+_FIELD = r',("[^"]*(?:""[^"]*)*"(?=,|$)|[^,]*)'
 
 STATUS_OK = "ok"
 STATUS_MISSING_COLUMN = "missing_column"
@@ -44,7 +48,7 @@ def _clean_line(line: Column, line_no: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """array<string> of a line's fields, quotes removed and doubled quotes undone."""
-    raw = F.split(line, _SPLIT_OUTSIDE_QUOTES, -1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
     return F.transform(
         raw,
         lambda f: F.when(
@@ -54,19 +58,33 @@ def split_fields(line: Column) -> Column:
     )
 
 
-def parse_export_lines(lines: DataFrame) -> DataFrame:
+def file_headers(lines: DataFrame) -> DataFrame:
+    """One row per file that has a line 1: ``file_id`` and its ``header`` fields.
+
+    The table has one row per file, so it is checkpointed to the shared
+    folder and broadcast when its row count allows; the data lines are then
+    never shuffled by file, and a file holding a large share of all lines
+    costs no more than any other.
+    """
+    headers = lines.where(F.col("line_no") == 1).select(
+        "file_id",
+        split_fields(_clean_line(F.col("line"), F.col("line_no"))).alias("header"),
+    )
+    return broadcast_if_small(checkpointed(headers))
+
+
+def parse_export_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Data lines joined to their file's header, with fields split.
 
     One row per non-empty data line (line_no > 1): ``file_id``, ``line_no``,
     ``fields``, ``header`` (NULL when the file has no line 1) and
     ``too_many`` (the line has more fields than the header).
     """
+    if headers is None:
+        headers = file_headers(lines)
     cleaned = lines.select(
         "file_id", "line_no", _clean_line(F.col("line"), F.col("line_no")).alias("line")
     )
-    headers = cleaned.where(F.col("line_no") == 1).select(
-        "file_id", split_fields(F.col("line")).alias("header")
-    )
     data = cleaned.where((F.col("line_no") > 1) & (F.col("line") != ""))
     parsed = data.join(headers, "file_id", "left").select(
         "file_id",
@@ -80,15 +98,8 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _file_status(parsed: DataFrame, lines: DataFrame) -> DataFrame:
+def _file_status(parsed: DataFrame, lines: DataFrame, headers: DataFrame) -> DataFrame:
     """One row per file: status, first_bad_line, data_rows."""
-    headers = (
-        lines.where(F.col("line_no") == 1)
-        .select(
-            "file_id",
-            split_fields(_clean_line(F.col("line"), F.col("line_no"))).alias("header"),
-        )
-    )
     files = lines.select("file_id").distinct()
     stats = parsed.groupBy("file_id").agg(
         F.min(F.when(F.col("too_many"), F.col("line_no"))).alias("first_bad_line"),
@@ -111,13 +122,17 @@ def _file_status(parsed: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def validate_csv_files(lines: DataFrame) -> DataFrame:
+def validate_csv_files(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Status of every export file: ok, missing_column or too_many_fields.
 
     ``first_bad_line`` is the first data line longer than the header (for
     any status) and ``data_rows`` counts the non-empty lines after line 1.
+    The per-file aggregates are partial aggregates, so a large file costs one
+    partial row per task.
     """
-    return _file_status(parse_export_lines(lines), lines)
+    if headers is None:
+        headers = file_headers(lines)
+    return _file_status(parse_export_lines(lines, headers), lines, headers)
 
 
 def _field(name: str) -> Column:
@@ -134,12 +149,16 @@ def scan_csv_exports(lines: DataFrame, status: DataFrame | None = None) -> DataF
     One row per data line of a file whose status is ok: ``file_id``,
     ``line_no`` and the required values as text, missing fields (absent,
     empty or a missing-value token) as NULL.  Pass ``status`` when the file
-    statuses are already computed, so they are not derived twice.
+    statuses are already computed, so they are not derived twice.  The ok
+    files (one row each) are checkpointed and broadcast when their count
+    allows, so the semi join does not shuffle the lines.
     """
-    parsed = parse_export_lines(lines)
+    headers = file_headers(lines)
+    parsed = parse_export_lines(lines, headers)
     if status is None:
-        status = _file_status(parsed, lines)
+        status = _file_status(parsed, lines, headers)
     ok_files = status.where(F.col("status") == STATUS_OK).select("file_id")
+    ok_files = broadcast_if_small(checkpointed(ok_files))
     accepted = parsed.join(ok_files, "file_id", "left_semi")
     return accepted.select(
         F.col("file_id").cast("bigint").alias("file_id"),

@@ -131,13 +131,14 @@ def _csv_batch_handler(state, store, table: str, rejected_root: str):
     only republished, and one that had not is redone on the last commit.
     Rejected files go to ``rejected_root/batch=<id>``, overwritten on replay.
     """
+    from usagelens.config import checkpointed
     from usagelens.functions.cleaning import encode_flag, parse_minutes
     from usagelens.operators.summary import KEY
     from usagelens.sources.csv_lines import STATUS_OK, scan_csv_exports, validate_csv_files
 
     def handle(lines: DataFrame, batch_id: int) -> None:
         if not state.is_committed(batch_id):
-            status = validate_csv_files(lines).checkpoint(eager=True)
+            status = checkpointed(validate_csv_files(lines))
             status.where(F.col("status") != STATUS_OK).write.mode("overwrite").parquet(
                 f"{rejected_root}/batch={batch_id}"
             )
