@@ -110,3 +110,39 @@ def test_csv_etl_summary_values(spark, scratch):
     assert set(got) == set(want)
     for p, (h, r, n) in want.items():
         assert reference.close(got[p][0], h) and reference.close(got[p][1], r) and got[p][2] == n
+
+
+def test_csv_files_read_by_header(spark, scratch):
+    from usagelens.plans.etl import etl_job_csv_files
+    from usagelens.sources.csv_files import read_csv_exports
+
+    # made-up export files sharing one header, one with a quoted comma and quote
+    folder = f"{scratch}/exports"
+    import os
+
+    os.makedirs(folder)
+    header = "User ID,Platform,Daily Time Spent (min),Verified Account,Bio,Extra\n"
+    with open(f"{folder}/a.csv", "w", encoding="utf-8") as f:
+        f.write(header)
+        f.write('1,TikTok,120,Yes,"likes, commas",x\n')
+        f.write('2,TikTok,abc,No,"say ""hi""",y\n')
+        f.write("3,N/A,30,Yes,,z\n")
+    with open(f"{folder}/b.csv", "w", encoding="utf-8") as f:
+        f.write(header)
+        f.write("4, TikTok,1.5E+02,yes,,\n")
+        f.write("5,YouTube,,NA,,\n")
+    rows = {r["user_id"]: r for r in read_csv_exports(spark, folder).collect()}
+    assert rows["1"]["bio"] == "likes, commas"
+    assert rows["2"]["bio"] == 'say "hi"'
+    assert rows["3"]["platform"] is None
+    assert rows["4"]["platform"] == " TikTok" and rows["5"]["verified_account"] is None
+    store = ParquetTableStore(spark, f"{scratch}/tables")
+    got = {r[0]: tuple(r[1:]) for r in store.read(etl_job_csv_files(spark, folder, store)).collect()}
+    want = reference.summary((r["platform"], r["daily_time_spent_min"], r["verified_account"]) for r in rows.values())
+    assert set(got) == set(want)
+    for p, (h, ratio, n) in want.items():
+        assert reference.close(got[p][0], h) and reference.close(got[p][1], ratio) and got[p][2] == n
+    with open(f"{scratch}/bad.csv", "w", encoding="utf-8") as f:
+        f.write("Platform,Verified Account\nTikTok,Yes\n")
+    with pytest.raises(ValueError):
+        read_csv_exports(spark, f"{scratch}/bad.csv")

@@ -25,6 +25,7 @@ from usagelens.operators.summary import (
 )
 from usagelens.functions.cleaning import encode_flag, parse_minutes
 from usagelens.sources.csv_lines import STATUS_OK, scan_csv_exports, validate_csv_files
+from usagelens.sources.csv_files import read_csv_exports
 from usagelens.sources.tables import read_user_records
 
 DEFAULT_TABLE = "platform_analytics"
@@ -107,6 +108,24 @@ def etl_job_csv(
     return write_summary(summary, store, name, suffix)
 
 
+def etl_job_csv_files(
+    spark: SparkSession, path: str, store, name: str = DEFAULT_TABLE, suffix: str = ""
+) -> str:
+    """Read CSV export files from ``path`` (file, folder or glob), summarise, replace.
+
+    Files read together share one header; returns the summary table name.
+    """
+    rows = read_csv_exports(spark, path)
+    summary = summarize_clean(
+        rows.where(F.col("platform").isNotNull()).select(
+            F.col("platform").alias(KEY),
+            parse_minutes("daily_time_spent_min").alias("minutes"),
+            encode_flag("verified_account").alias("flag"),
+        )
+    )
+    return write_summary(summary, store, name, suffix)
+
+
 def quarantine_job(records: DataFrame, store, name: str = QUARANTINE_TABLE) -> str:
     """Write the records that fail a cleaning rule, with reasons, to a side table."""
     return store.write_replace(quarantine_reasons(records), name)
@@ -197,6 +216,7 @@ __all__ = [
     "ModeComparison",
     "etl_job",
     "etl_job_csv",
+    "etl_job_csv_files",
     "etl_mode_comparison",
     "quarantine_job",
     "validate_export_files",

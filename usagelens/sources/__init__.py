@@ -6,6 +6,7 @@ from usagelens.sources.csv_lines import (
     scan_csv_exports,
     validate_csv_files,
 )
+from usagelens.sources.csv_files import read_csv_exports
 from usagelens.sources.store import JdbcTableStore, ParquetTableStore
 from usagelens.sources.tables import USER_TEXT_COLUMNS, read_table, read_user_records
 
@@ -14,6 +15,7 @@ __all__ = [
     "parse_export_lines",
     "scan_csv_exports",
     "validate_csv_files",
+    "read_csv_exports",
     "JdbcTableStore",
     "ParquetTableStore",
     "USER_TEXT_COLUMNS",
