@@ -176,3 +176,22 @@ def test_normal_form_examples():
     assert normal_form_text("  Tik \tTok ") == "tik tok"
     assert normal_form_text("Café") == normal_form_text("Café")
     assert normal_form_text("STRASSE") == normal_form_text("straße")
+
+
+def test_export_batch_lateness_brute_force(spark, odd_dir, odd_rows):
+    from usagelens.operators.batches import export_batch_lateness
+    from usagelens.sources.tables import read_table
+
+    batches = read_table(spark, odd_dir, "export_batches")
+    recs = read_user_records(spark, odd_dir)
+    got = {r["batch_id"]: r for r in export_batch_lateness(recs, batches).collect()}
+    info = {r["batch_id"]: r["received_at"] for r in batches.collect()}
+    assert set(got) == set(info)
+    for b, received in info.items():
+        rows = [r for r in odd_rows if r["batch_id"] == b]
+        delays = [(received - r["exported_at"]).total_seconds() / 3600 for r in rows if r["exported_at"] is not None]
+        g = got[b]
+        assert g["rows"] == len(rows)
+        assert g["rows_without_export_time"] == sum(r["exported_at"] is None for r in rows)
+        assert g["late_rows"] == sum(d > 24.0 for d in delays)
+        assert (g["max_delay_hours"] is None and not delays) or abs(g["max_delay_hours"] - max(delays)) < 1e-6

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from usagelens.config import new_run_dir
 from usagelens.operators import metrics, records, runlog, segments, stats, summary
+from usagelens.operators.batches import export_batch_lateness
 from usagelens.operators.ranking import add_positions
 from usagelens.operators.variants import platform_key_variants
 from usagelens.plans import etl, incremental, report, runs
@@ -330,3 +331,8 @@ def approx_distinct_users_per_platform(spark: SparkSession, data_dir: str) -> Da
 def usage_quantiles_per_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.usage_quantiles(_records(spark, data_dir))
 
+
+def batch_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return export_batch_lateness(
+        _records(spark, data_dir), read_table(spark, data_dir, "export_batches")
+    )

@@ -31,6 +31,9 @@ USERS = "User_Count"
 
 ROWS_PER_FIT_PARTITION = 200_000
 CENTRE_TOLERANCE = 1e-12
+# MLlib stops once no centre moves more than this; the Lloyd steps that follow
+# take the centres the rest of the way to their members' exact means.
+FIT_TOLERANCE = 1e-4
 
 
 def _finite(c: Column) -> Column:
@@ -131,7 +134,7 @@ def assign_segments(summary: DataFrame, k: int = 5, seed: int = 42, max_iter: in
                 inputCols=["z_hours", "z_ratio"], outputCol="_features"
             ).transform(points)
             model = KMeans(
-                k=k_eff, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_features"
+                k=k_eff, seed=seed, maxIter=max_iter, tol=FIT_TOLERANCE, featuresCol="_features"
             ).fit(vectors)
             centres = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
             if len(centres) < k_eff:
