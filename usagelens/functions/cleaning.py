@@ -64,3 +64,18 @@ def encode_flag(c: str | Column) -> Column:
 
 # The missing-value tokens as a SQL list, for the check queries of other modules.
 MISSING_TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+
+# The same rules as SQL expressions over the raw columns, for the check queries.
+_SQL_SPACE = "[ \\t\\n\\x0B\\f\\r]*"
+MINUTES_SQL = (
+    "CASE WHEN regexp_full_match(daily_time_spent_min, '"
+    + _SQL_SPACE
+    + "[+-]?(?:(?:[0-9]+\\.?[0-9]*|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:inf|infinity))"
+    + _SQL_SPACE
+    + "') THEN TRY_CAST(trim(daily_time_spent_min, ' ' || chr(9) || chr(10) || chr(11)"
+    " || chr(12) || chr(13)) AS DOUBLE) END"
+)
+FLAG_SQL = "CAST(CASE verified_account WHEN 'Yes' THEN 1 WHEN 'No' THEN 0 END AS INTEGER)"
+PLATFORM_MISSING_SQL = (
+    f"(platform IS NULL OR platform = '' OR platform IN ({MISSING_TOKENS_SQL}))"
+)

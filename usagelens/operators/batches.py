@@ -45,3 +45,23 @@ def export_batch_lateness(
         F.coalesce("late_rows", F.lit(0)).cast("bigint").alias("late_rows"),
         F.col("max_delay_hours").cast("double").alias("max_delay_hours"),
     )
+
+
+# Per export batch: rows, rows without an export time, late rows, largest delay.
+EXPORT_BATCH_LATENESS_SQL = """
+WITH d AS (
+  SELECT u.batch_id,
+         u.exported_at IS NULL AS no_time,
+         (epoch_us(b.received_at) - epoch_us(u.exported_at)) / 3600000000.0 AS delay
+  FROM user_records u JOIN export_batches b USING (batch_id)
+), g AS (
+  SELECT batch_id, count(*) AS n, count(*) FILTER (WHERE no_time) AS nt,
+         count(*) FILTER (WHERE delay > 24.0) AS late, max(delay) AS mx
+  FROM d GROUP BY batch_id
+)
+SELECT b.batch_id, b.file_name, CAST(b.received_at AS TIMESTAMP) AS received_at,
+       coalesce(g.n, 0) AS rows,
+       coalesce(g.nt, 0) AS rows_without_export_time, coalesce(g.late, 0) AS late_rows,
+       CAST(g.mx AS DOUBLE) AS max_delay_hours
+FROM export_batches b LEFT JOIN g USING (batch_id)
+"""

@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 
 from usagelens.functions.cleaning import (
     FLAG_NO,
+    FLAG_SQL,
+    MINUTES_SQL,
+    MISSING_TOKENS_SQL,
+    PLATFORM_MISSING_SQL,
     FLAG_YES,
     encode_flag,
     is_missing,
@@ -170,3 +174,65 @@ SELECT verified_account,
          AS Verified_Account_Num
 FROM user_records
 """
+
+
+# Every record with its minutes parsed.
+NUMERIC_COERCE_SQL = f"""
+SELECT daily_time_spent_min, {MINUTES_SQL} AS minutes FROM user_records
+"""
+
+# Every record cleaned.
+CLEAN_RECORDS_SQL = f"""
+SELECT user_id, batch_id,
+       CASE WHEN {PLATFORM_MISSING_SQL} THEN NULL ELSE platform END AS platform,
+       {MINUTES_SQL} AS minutes, {FLAG_SQL} AS Verified_Account_Num
+FROM user_records
+"""
+
+# Records failing a cleaning rule, with their reasons in rule order.
+QUARANTINE_SQL = f"""
+WITH r AS (
+  SELECT user_id, batch_id, platform, daily_time_spent_min, verified_account,
+         list_filter([
+           CASE WHEN {PLATFORM_MISSING_SQL} THEN 'missing_platform' END,
+           CASE WHEN ({MINUTES_SQL}) IS NULL THEN 'bad_minutes' END,
+           CASE WHEN verified_account IS NULL OR verified_account NOT IN ('Yes', 'No')
+                THEN 'bad_flag' END
+         ], lambda x: x IS NOT NULL) AS reasons
+  FROM user_records
+)
+SELECT * FROM r WHERE len(reasons) > 0
+"""
+
+# Missing, invalid and valid counts of the three columns the summary uses.
+DATA_QUALITY_COUNTS_SQL = f"""
+WITH f AS (
+  SELECT {PLATFORM_MISSING_SQL} AS p_miss,
+         (daily_time_spent_min IS NULL OR daily_time_spent_min = ''
+          OR daily_time_spent_min IN ({MISSING_TOKENS_SQL})) AS m_miss,
+         ({MINUTES_SQL}) IS NULL AS m_null,
+         (verified_account IS NULL OR verified_account = ''
+          OR verified_account IN ({MISSING_TOKENS_SQL})) AS f_miss,
+         coalesce(verified_account IN ('Yes', 'No'), false) AS f_ok
+  FROM user_records
+), c AS (
+  SELECT count(*) AS n,
+         count(*) FILTER (WHERE p_miss) AS pm,
+         count(*) FILTER (WHERE m_miss) AS mm,
+         count(*) FILTER (WHERE NOT m_miss AND m_null) AS mi,
+         count(*) FILTER (WHERE f_miss) AS fm,
+         count(*) FILTER (WHERE NOT f_miss AND NOT f_ok) AS fi
+  FROM f
+)
+SELECT 'platform' AS column_name, n AS total_rows, pm AS missing_rows, 0 AS invalid_rows,
+       n - pm AS valid_rows FROM c
+UNION ALL SELECT 'daily_time_spent_min', n, mm, mi, n - mm - mi FROM c
+UNION ALL SELECT 'verified_account', n, fm, fi, n - fm - fi FROM c
+"""
+
+# Groups of identical records (NULL equal to NULL) and their sizes.
+EXACT_DUPLICATE_ROWS_SQL = """
+SELECT user_id, platform, daily_time_spent_min, verified_account, country, age, bio,
+       batch_id, CAST(exported_at AS TIMESTAMP) AS exported_at, count(*) AS copies
+FROM user_records GROUP BY ALL HAVING count(*) > 1
+"""

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from usagelens.functions.cleaning import (
+    FLAG_SQL,
+    MINUTES_SQL,
     MISSING_TOKENS_SQL,
     encode_flag,
     is_missing,
@@ -234,3 +236,44 @@ SELECT platform AS Most_Used_Platform,
 FROM user_records WHERE {_PRESENT_PLATFORM_SQL}
 GROUP BY platform
 """
+
+
+# Mean minutes / 60, mean flag and row count per present platform text.
+PLATFORM_SUMMARY_SQL = f"""
+WITH c AS (
+  SELECT platform, {MINUTES_SQL} AS minutes, {FLAG_SQL} AS flag
+  FROM user_records WHERE {_PRESENT_PLATFORM_SQL}
+), g AS (
+  SELECT platform, avg(minutes) AS m, avg(flag) AS r, count(*) AS n FROM c GROUP BY platform
+)
+SELECT platform AS Most_Used_Platform,
+       CASE WHEN isnan(m / 60.0) THEN NULL ELSE m / 60.0 END AS Avg_Daily_Usage_Hours,
+       CAST(r AS DOUBLE) AS Verified_Account_Ratio, n AS User_Count
+FROM g
+"""
+
+# Mean of the parsed minutes per present platform text.
+MEAN_USAGE_SQL = f"""
+WITH g AS (
+  SELECT platform, avg({MINUTES_SQL}) AS m
+  FROM user_records WHERE {_PRESENT_PLATFORM_SQL} GROUP BY platform
+)
+SELECT platform AS Most_Used_Platform, CASE WHEN isnan(m) THEN NULL ELSE m END
+         AS Avg_Daily_Usage_Minutes
+FROM g
+"""
+
+# The platform summary per export batch.
+SUMMARY_BY_EXPORT_BATCH_SQL = f"""
+WITH c AS (
+  SELECT batch_id, platform, {MINUTES_SQL} AS minutes, {FLAG_SQL} AS flag
+  FROM user_records WHERE {_PRESENT_PLATFORM_SQL}
+), g AS (
+  SELECT batch_id, platform, avg(minutes) AS m, avg(flag) AS r, count(*) AS n
+  FROM c GROUP BY batch_id, platform
+)
+SELECT batch_id, platform AS Most_Used_Platform,
+       CASE WHEN isnan(m / 60.0) THEN NULL ELSE m / 60.0 END AS Avg_Daily_Usage_Hours,
+       CAST(r AS DOUBLE) AS Verified_Account_Ratio, n AS User_Count
+FROM g
+"""
