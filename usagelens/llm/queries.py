@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelens.llm.decontaminate import add_leaks
+from usagelens.llm.jaccard_join import link_documents
 from usagelens.llm.labelled import outside_fold
 from usagelens.llm.mixing import mix_sources
 from usagelens.llm.quality_classifier import score_quality
 from usagelens.llm.quality_rules import apply_quality_rules
+from usagelens.llm.suffix_dedup import remove_repeats
 from usagelens.llm.token_counts import add_token_counts, read_pieces
 from usagelens.llm.toxicity import score_toxicity
 from usagelens.llm.url_trust import judge_urls
@@ -83,3 +85,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shingle count and the smallest id among the documents linked to it."""
+    return link_documents(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each text an earlier document has, and a digest of the rest."""
+    cut = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -9,16 +9,24 @@ from pyspark.sql import DataFrame
 
 from usagelens.config import new_run_dir
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written as Parquet under the shared folder and read back.
 
     Later steps read the files instead of repeating the work, also after an
-    executor is lost.
+    executor is lost. The shuffle files behind ``df`` are removed once it is
+    written, so a job of many steps needs no more disk than its largest.
     """
-    path = new_run_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, new_run_dir(df.sparkSession, purpose)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def fresh(columns: Iterable[str], name: str) -> str:
