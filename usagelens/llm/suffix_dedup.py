@@ -35,7 +35,7 @@ from usagelens.llm.textbytes import hash_sums, mixed, range_hashes, text_bytes,
 MIN_LENGTH = 50
 GRAM = 20
 #: Text whose segments meet in one task, about.
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 6 << 20
 
 
 def to_blocks(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -103,31 +103,39 @@ def previous_smaller(values: np.ndarray) -> np.ndarray:
     return at
 
 
+def _ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts ``keys``, and for each place in it the number of smaller distinct keys."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    return order, np.cumsum(np.append(False, ordered[1:] != ordered[:-1])[: len(keys)]).astype(np.uint64)
+
+
 def has_earlier(data: np.ndarray, at: np.ndarray, doc_id: np.ndarray, length: int = MIN_LENGTH) -> np.ndarray:
     """Whether the longest previous factor of the suffix at each place of ``at`` has ``length`` bytes or more.
 
-    Suffixes are sorted by as many bytes as decide that; ``doc_id`` is their position.
+    ``doc_id`` is the suffixes' position. They are sorted eight bytes at a time.
+    One that no other equals so far shares fewer bytes than ``length`` with its
+    neighbours, whatever follows, and drops out.
     """
-    if not len(at):
-        return np.zeros(0, bool)
-    padded = np.append(data, np.zeros(8, np.uint8))
-    words = np.lib.stride_tricks.sliding_window_view(padded, 8)
-    keys = []
+    words = np.lib.stride_tricks.sliding_window_view(np.append(data, np.zeros(8, np.uint8)), 8)
+    live, group = np.arange(len(at)), np.zeros(len(at), np.uint64)
     for k in range(0, length, 8):
-        key = words[at + k].copy()
+        key = words[at[live] + k].copy()
         key[:, length - k :] = 0
-        keys.append(key.view(">u8")[:, 0].astype(np.uint64))
-    order = np.lexsort(keys[::-1])
-    differs = np.zeros(len(at), bool)
-    for key in keys:
-        differs[1:] |= np.diff(key[order]) != 0
-    common, position = np.cumsum(differs), doc_id[order]
+        order, ranks = _ranks(key.view(">u8")[:, 0].astype(np.uint64))
+        group[order] = (group[order] << np.uint64(32)) | ranks
+        order, ranks = _ranks(group)
+        shared = np.bincount(ranks.astype(np.int64))[ranks.astype(np.int64)] > 1
+        live, group = live[order[shared]], ranks[shared]
+        if not len(live):
+            return np.zeros(len(at), bool)
+    position = doc_id[live]
     before = previous_smaller(position)
-    after = len(at) - 1 - previous_smaller(position[::-1])[::-1]
-    found = (before >= 0) & (common[before] == common)
-    found |= (after < len(at)) & (common[np.minimum(after, len(at) - 1)] == common)
-    out = np.empty(len(at), bool)
-    out[order] = found
+    after = len(live) - 1 - previous_smaller(position[::-1])[::-1]
+    found = (before >= 0) & (group[before] == group)
+    found |= (after < len(live)) & (group[np.minimum(after, len(live) - 1)] == group)
+    out = np.zeros(len(at), bool)
+    out[live] = found
     return out
 
 
