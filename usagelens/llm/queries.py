@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from usagelens.llm.decontaminate import add_leaks
 from usagelens.llm.jaccard_join import link_documents
+from usagelens.llm.katz import score_texts
 from usagelens.llm.labelled import outside_fold
 from usagelens.llm.mixing import mix_sources
 from usagelens.llm.quality_classifier import score_quality
@@ -96,3 +97,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each text an earlier document has, and a digest of the rest."""
     cut = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of each text, learnt from four fifths of the documents."""
+    learn = outside_fold(F.col("doc_id"), 5, 1)
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_texts(docs, learn, [F.col("doc_id"), (~learn).alias("held_out")])
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

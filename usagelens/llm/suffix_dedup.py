@@ -24,13 +24,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
+from usagelens.llm.blocks import block_rows, to_blocks
 from usagelens.llm.stored import stored
-from usagelens.llm.textbytes import hash_sums, mixed, range_hashes, text_bytes, text_chunks
+from usagelens.llm.textbytes import hash_sums, mixed, range_hashes, text_bytes
 
 MIN_LENGTH = 50
 GRAM = 20
@@ -38,25 +38,6 @@ GRAM = 20
 BUCKET_BYTES = 6 << 20
 
 
-def to_blocks(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The rows of ``docs`` in blocks of a few megabytes, each with a number, stored."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = TaskContext.get().partitionId() << 32
-        for k, batch in enumerate(text_chunks(batches, text)):
-            out = pa.BufferOutputStream()
-            with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-                writer.write_batch(batch)
-            size = sum(map(len, text_bytes(batch[text])))
-            yield pa.RecordBatch.from_pydict({"block": [part + k], "size": [size], "rows": [out.getvalue().to_pybytes()]})
-
-    return stored(docs.mapInArrow(pack, "block long, size long, rows binary"), "text-blocks")
-
-
-def block_rows(rows: bytes) -> pa.RecordBatch:
-    return pa.ipc.open_stream(rows).read_all().combine_chunks().to_batches()[0]
-
-
 class Segments:
     """The segments of a block: ``start`` and ``end`` in its joined bytes, the ``gram`` they are dealt by and their ``doc_id``."""
 
