@@ -1,9 +1,9 @@
 import math
+from decimal import Decimal
 
 import numpy as np
-
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -58,12 +58,13 @@ def test_round_half_even_in_double(spark, x, want):
 
 def _python_label(x, digits):
     scale = 10.0**digits
-    v = float(np.rint(x * scale)) / scale
-    return repr(v)
+    text = format(Decimal(repr(float(np.rint(x * scale)) / scale)), "f")
+    return text if "." in text else text + ".0"
 
 
 @settings(max_examples=25, deadline=None)
-@given(st.lists(st.floats(min_value=-1e6, max_value=1e6, allow_nan=False, allow_infinity=False), min_size=1, max_size=40))
+@given(st.lists(st.floats(min_value=-1e300, max_value=1e300, allow_nan=False, allow_infinity=False), min_size=1, max_size=40))
+@example([-0.0, -0.001, 333333333333333.3, 2e23, 8.41e21, 9.5e15, 1e15, 1e33, 1e300, 123456.785])
 def test_decimal_label_is_shortest_repr(spark, xs):
     df = spark.createDataFrame([(i, x) for i, x in enumerate(xs)], "i int, x double")
     got = df.select("i", decimal_label("x", 2), decimal_label("x", 1, " ч")).collect()

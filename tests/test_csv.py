@@ -146,3 +146,23 @@ def test_csv_files_read_by_header(spark, scratch):
         f.write("Platform,Verified Account\nTikTok,Yes\n")
     with pytest.raises(ValueError):
         read_csv_exports(spark, f"{scratch}/bad.csv")
+
+
+def test_csv_files_with_headers_of_their_own(spark, tmp_path):
+    from usagelens.sources.csv_files import read_csv_exports
+
+    # made-up export files: other column orders, and one with an overlong row
+    folder = tmp_path / "my exports"
+    folder.mkdir()
+    (folder / "a.csv").write_text("Platform,Daily Time Spent (min),Verified Account\nAlpha,10,No\nShort,5\n")
+    (folder / "b.csv").write_text("\ufeffVerified Account,Platform,Daily Time Spent (min)\r\nYes,Beta,30\r\n")
+    (folder / "c.csv").write_text("Platform,Daily Time Spent (min),Verified Account\nGamma,1,Yes\nDelta,2,No,\n")
+    got = read_csv_exports(spark, str(folder)).select("platform", "daily_time_spent_min", "verified_account").collect()
+    assert sorted(map(tuple, got), key=str) == [("Alpha", "10", "No"), ("Beta", "30", "Yes"), ("Short", "5", None)]
+
+
+def test_very_long_quoted_field(spark):
+    lines = [(1, 1, "Platform,Daily Time Spent (min),Verified Account"), (1, 2, '"' + '""' * 100_000 + '",7,Yes')]
+    df = spark.createDataFrame(lines, "file_id long, line_no int, line string")
+    row = scan_csv_exports(df).first()
+    assert row["platform"] == '"' * 100_000 and row["daily_time_spent_min"] == "7"

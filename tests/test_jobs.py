@@ -145,3 +145,43 @@ def test_run_comparison_job(spark, odd_dir, scratch):
     totals, fastest = runs.run_comparison_job(log, store)
     assert _rows(store.read(fastest)) == _rows(runlog.fastest_mode(log))
     assert store.read(totals).count() == log.dropDuplicates(["run_id", "mode"]).count()
+
+
+@pytest.mark.parametrize("as_folder", [False, True])
+def test_streaming_entry_points_read_files_and_folders(spark, sf_dir, tmp_path, as_folder):
+    from usagelens import entrypoints
+
+    for name in ("user_records", "run_timings", "export_lines"):
+        table = read_table(spark, sf_dir, name)
+        if as_folder:
+            table.repartition(3, table.columns[0]).write.parquet(f"{tmp_path}/{name}.parquet")
+        else:
+            (tmp_path / f"{name}.parquet").symlink_to(f"{sf_dir}/{name}.parquet")
+    data = str(tmp_path)
+    _same_summary(entrypoints.streaming_platform_summary(spark, data), entrypoints.platform_summary(spark, data))
+    _same_summary(entrypoints.streaming_csv_summary(spark, data), entrypoints.etl_job_csv(spark, data))
+    assert _rows(entrypoints.streaming_fastest_mode(spark, data)) == _rows(entrypoints.fastest_mode(spark, data))
+
+
+def test_loader_keeps_few_states_and_raises_on_unreadable_progress(spark, recs, sf_dir, tmp_path, monkeypatch):
+    store = ParquetTableStore(spark, f"{tmp_path}/tables")
+    batches = read_table(spark, sf_dir, "export_batches")
+    loader = incremental.IncrementalSummaryLoader(spark, f"{tmp_path}/state", store)
+    loader.run(recs, batches, max_batches=2)
+    assert len(list((tmp_path / "state/partials").iterdir())) == 1
+    before = _rows(store.read("platform_analytics"))
+
+    def broken(self):
+        raise OSError("storage does not answer")
+
+    with monkeypatch.context() as m:
+        m.setattr(incremental.SummaryState, "progress", broken)
+        with pytest.raises(OSError):
+            incremental.IncrementalSummaryLoader(spark, f"{tmp_path}/state", store).run(recs, batches)
+    assert _rows(store.read("platform_analytics")) == before
+
+
+def test_partitioned_summary_reads_only_its_columns(spark, sf_dir):
+    df = summary.platform_summary_partitioned(read_user_records(spark, sf_dir))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "bio" not in plan and "country" not in plan

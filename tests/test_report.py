@@ -147,3 +147,47 @@ def test_report_job_writes_every_table(spark, stored, scratch, rows):
     assert {r[KEY]: r["Cluster"] for r in wide} == seg
     with pytest.raises(ValueError):
         report.report_job(store, input_name="rep_usage", output_prefix="rep")
+
+
+@pytest.mark.parametrize("hours,n", [(0.23, 7), (2.53, 103)])
+def test_constant_measures(spark, hours, n):
+    rows = [(f"p{i:03}", hours, i / n, i + 1) for i in range(n)]
+    df = spark.createDataFrame(rows, f"{KEY} string, {HOURS} double, {RATIO} double, {USERS} long").repartition(3)
+    corr = {(r[0], r[1]): r[2] for r in stats.metric_correlation(df).collect()}
+    assert all((v is None) == (HOURS in pair) for pair, v in corr.items())
+    assert {r["z_hours"] for r in stats.standardize(df).collect()} == {0.0}
+    assert {r["z_hours"] for r in segments.kmeans_segments(df).collect()} == {0.0}
+
+
+def test_report_refuses_its_input_under_another_store(spark, tmp_path):
+    folder = str(tmp_path / "with space")
+    rows = [("a", 1.0, 0.5, 10), ("b", 2.0, 0.1, 20)]
+    df = spark.createDataFrame(rows, f"{KEY} string, {HOURS} double, {RATIO} double, {USERS} long")
+    store, other = ParquetTableStore(spark, folder), ParquetTableStore(spark, folder + "/")
+    store.write_replace(df, "report_usage")
+    with pytest.raises(ValueError):
+        report.report_job(store, "report_usage", output_store=other)
+    with pytest.raises(ValueError):
+        other.write_replace(store.read("report_usage"), "report_usage")
+    assert sorted(map(tuple, store.read("report_usage").collect())) == rows
+
+
+def test_etl_then_report_with_an_enormous_value(spark, tmp_path):
+    rows = [("Big", "1e300", "Yes"), ("Big", "5", "No"), ("Small", "120", "Yes")]
+    df = spark.createDataFrame(rows, "platform string, daily_time_spent_min string, verified_account string")
+    store = ParquetTableStore(spark, str(tmp_path))
+    result = report.etl_then_report(df, store)
+    got = {r[KEY]: r for r in result.wide.collect()}
+    assert got["Small"]["hours_label"] == "2.0 ч" and got["Small"]["quadrant"] == "both_high"
+    assert got["Big"]["hours_label"].endswith("0.0 ч") and len(got["Big"]["hours_label"]) > 290
+    usage = {r[KEY]: r["hours_label"] for r in store.read(result.tables["usage"]).collect()}
+    assert usage == {k: r["hours_label"] for k, r in got.items()}
+
+
+def test_jdbc_column_types_parse(spark):
+    from usagelens.sources.store import JdbcTableStore
+
+    df = spark.createDataFrame([("a", 1)], "`a b` string, n int")
+    types = JdbcTableStore(spark, "jdbc:none", string_type="VARCHAR(9)").column_types(df)
+    assert types == "`a b` VARCHAR(9)"
+    assert spark._jvm.org.apache.spark.sql.types.StructType.fromDDL(types).fieldNames()[0] == "a b"

@@ -58,24 +58,21 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-# Row bound under which a small side of a join is broadcast.  Broadcast
-# tables here are per-file or per-partition tables of a few columns, so this
-# bound keeps a broadcast well under a hundred megabytes.
-BROADCAST_MAX_ROWS = 2_000_000
+def written(df, purpose: str):
+    """``df`` as a Parquet table under the shared folder.
 
-
-def broadcast_if_small(df, max_rows: int = BROADCAST_MAX_ROWS):
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
-
-    The count runs on ``df`` as given, so pass a checkpointed or cheap frame;
-    beyond the bound the join is left to Spark's shuffle join (with AQE's
-    skew handling) instead of shipping a large table to every executor.
+    Spark then knows its size in bytes, and so whether a join may broadcast it.
     """
-    from pyspark.sql import functions as F
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system of ``path`` and the path with its scheme and root spelled out."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs, fs.makeQualified(p)
 
 
 def checkpointed(df):

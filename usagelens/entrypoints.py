@@ -178,7 +178,8 @@ def run_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _table_stream(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
-    return streams.read_parquet_stream(spark, data_dir, schema, file_glob=f"{name}.parquet")
+    # A stream takes a single file only by a pattern; it finds a folder of part files as well.
+    return streams.read_parquet_stream(spark, f"{data_dir}/{name}.parque[t]", schema)
 
 
 def streaming_platform_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,27 +21,44 @@ def round_half_even(c: str | Column, digits: int = 2) -> Column:
     return F.rint(_col(c) * F.lit(scale)) / F.lit(scale)
 
 
+def _large_label(value: Column) -> Column:
+    """The shortest decimal of a double that Spark prints with an exponent, written out.
+
+    Spark may print one digit too many, so 15 and 16 digits are tried first:
+    the first that reads back as the same double is it.
+    """
+    text = F.abs(value).cast("string")
+    exponent = F.substring_index(text, "E", -1).try_cast("int")
+    mantissa = F.substring_index(text, "E", 1).try_cast("decimal(20,17)")
+    tries = [F.round(mantissa, places).cast("decimal(20,17)") for places in (14, 15)]
+    same = [
+        F.when(F.concat(t.cast("string"), F.lit("E"), exponent).try_cast("double") == F.abs(value), t)
+        for t in tries
+    ]
+    digits = F.coalesce(*same, mantissa).cast("string")
+    whole = F.instr(digits, ".") - 1 + exponent
+    digits = F.replace(digits, F.lit("."))
+    rest = F.regexp_replace(F.substring(digits, whole + 1, F.length(digits)), "(?<=.)0+$", "")
+    return F.concat(
+        F.rpad(digits, whole, F.lit("0")), F.lit("."), F.when(rest == "", "0").otherwise(rest)
+    )
+
+
 def decimal_label(c: str | Column, digits: int, suffix: str = "") -> Column:
     """Label text of a value rounded to ``digits`` places.
 
     The rounded double prints as its shortest round-trip decimal with at
     least one digit after the point and no exponent (5 prints ``5.0``).
-    The rounded value is an integer count of 10**-digits, so it is printed
-    exactly through a decimal and trailing zeros beyond the first
-    fractional digit are dropped.  NULL and non-finite values give NULL.
+    Up to 15 digits that is the whole number of 10**-digits itself, printed
+    through a decimal.  NULL and non-finite values give NULL.
     """
     scale = float(10**digits)
     units = F.rint(_col(c) * F.lit(scale))
-    as_decimal = units.try_cast("decimal(38,0)") / F.lit(int(10**digits)).cast(
-        "decimal(38,0)"
-    )
-    text = as_decimal.cast(f"decimal(38,{digits})").cast("string")
-    trimmed = F.regexp_replace(text, r"(\.\d*?\d)0+$", "$1")
-    # a negative value (or -0.0) that rounds to zero prints as -0.0, like the
-    # double it is; atan2(0, x) is pi exactly when x carries a minus sign
-    signed = F.when(
-        (units == 0) & (F.atan2(F.lit(0.0), _col(c)) > 0),
-        F.concat(F.lit("-"), trimmed),
-    ).otherwise(trimmed)
-    label = F.concat(signed, F.lit(suffix)) if suffix else signed
-    return F.when(as_decimal.isNotNull(), label)
+    as_decimal = F.abs(units).try_cast("decimal(38,0)") / F.lit(int(10**digits)).cast("decimal(38,0)")
+    text = as_decimal.try_cast(f"decimal(38,{digits})").cast("string")
+    plain = F.regexp_replace(text, r"(\.\d*?\d)0+$", "$1")
+    label = F.when(F.abs(units) < 1e15, plain).otherwise(_large_label(units / F.lit(scale)))
+    # a value that rounds to zero keeps its minus sign, as the double does
+    sign = F.when(_col(c).cast("string").startswith("-"), "-").otherwise("")
+    finite = F.abs(units) < float("inf")
+    return F.when(finite, F.concat(sign, label, F.lit(suffix)))

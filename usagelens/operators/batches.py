@@ -2,7 +2,7 @@
 
 A row normally leaves the exporting system within the day before its batch
 is received; older rows are late.  The batch table has one row per batch,
-so it is joined by a checked broadcast and the records are never shuffled
+so Spark broadcasts it by its size in bytes and the records need no shuffle
 for the join; the per-batch counts are partial aggregates.
 """
 
@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from usagelens.config import broadcast_if_small
-
 LATE_AFTER_HOURS = 24.0
 
 
@@ -25,7 +23,7 @@ def export_batch_lateness(
     is late when its delay exceeds ``late_after_hours``.  Batches that
     carried no rows are listed with zero counts.
     """
-    info = broadcast_if_small(batches.select("batch_id", "file_name", "received_at"))
+    info = batches.select("batch_id", "file_name", "received_at")
     delay = (
         F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("exported_at"))
     ) / F.lit(3_600_000_000.0)

@@ -61,16 +61,21 @@ def fastest_mode(run_log: DataFrame) -> DataFrame:
 
 
 def mode_win_counts(run_log: DataFrame) -> DataFrame:
-    """Per mode: runs finished, runs won and the mean finished total."""
-    totals = run_stage_totals(run_log)
-    winners = fastest_mode(run_log).select("run_id", F.col("mode").alias("_winner"))
-    marked = totals.join(winners, "run_id", "left")
+    """Per mode: runs finished, runs won and the mean finished total.
+
+    One grouping by run holds its few modes, repeated rows once, and finds
+    the winner among them.
+    """
+    rows = run_log.select(
+        "run_id", total_column().alias("total_s"), F.col("mode_order").cast("int").alias("mode_order"), "mode"
+    )
+    per_run = rows.groupBy("run_id").agg(F.collect_set(_winner_struct()).alias("_modes"))
+    finished = F.filter("_modes", lambda m: m["total_s"].isNotNull())
+    marked = per_run.select(F.array_min(finished)["mode"].alias("_winner"), F.inline("_modes"))
     return marked.groupBy("mode").agg(
-        F.min("mode_order").cast("int").alias("mode_order"),
+        F.min("mode_order").alias("mode_order"),
         F.count("total_s").cast("bigint").alias("runs_finished"),
-        F.sum(F.when(F.col("_winner") == F.col("mode"), 1).otherwise(0))
-        .cast("bigint")
-        .alias("runs_won"),
+        F.count(F.when(F.col("_winner") == F.col("mode"), 1)).cast("bigint").alias("runs_won"),
         F.avg("total_s").alias("avg_total_s"),
     )
 

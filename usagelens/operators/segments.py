@@ -24,6 +24,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from usagelens.operators.stats import deviation
+
 KEY = "Most_Used_Platform"
 HOURS = "Avg_Daily_Usage_Hours"
 RATIO = "Verified_Account_Ratio"
@@ -95,8 +97,8 @@ def _lloyd(points: DataFrame, centres: list[tuple[float, float]], max_steps: int
         shift = max(abs(a[0] - b[0]) + abs(a[1] - b[1]) for a, b in zip(new, centres))
         centres = new
         if shift <= CENTRE_TOLERANCE:
-            break
-    return centres
+            return centres
+    raise RuntimeError(f"k-means centres still move after {max_steps} steps")
 
 
 def assign_segments(summary: DataFrame, k: int = 5, seed: int = 42, max_iter: int = 300) -> DataFrame:
@@ -104,9 +106,9 @@ def assign_segments(summary: DataFrame, k: int = 5, seed: int = 42, max_iter: in
     fit_rows = summary.where(_fitting(summary))
     stats = fit_rows.agg(
         F.avg(HOURS).alias("mh"),
-        F.stddev_pop(HOURS).alias("sh"),
+        deviation(HOURS).alias("sh"),
         F.avg(RATIO).alias("mr"),
-        F.stddev_pop(RATIO).alias("sr"),
+        deviation(RATIO).alias("sr"),
         F.count(F.lit(1)).alias("n"),
     ).first()
     null_double = F.lit(None).cast("double")

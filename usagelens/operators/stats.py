@@ -21,17 +21,33 @@ def _finite(c: Column) -> Column:
     return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
 
 
+def _varies(c: Column) -> Column:
+    return F.min(c) < F.max(c)
+
+
+def deviation(c: str | Column) -> Column:
+    """Population deviation; exactly 0 when all values are equal.
+
+    The plain aggregate leaves a rounding error of a constant's mean, which
+    z-scores would blow up.  Values whose squares pass the largest double are
+    scaled down first.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    scaled = F.stddev_pop(c * F.lit(2.0**-600)) * F.lit(2.0**600)
+    return F.when(_varies(c), F.coalesce(_finite(F.stddev_pop(c)), scaled)).when(F.min(c).isNotNull(), 0.0)
+
+
 def pearson(a: Column, b: Column) -> Column:
     """Pairwise-complete Pearson correlation; NULL when degenerate or not finite.
 
     ``regr_sxy``/``regr_sxx``/``regr_syy`` skip rows where either value is
-    NULL and use a numerically stable update.  ``try_divide`` turns the
-    constant-column and single-row cases into NULL instead of an error.
+    NULL and use a numerically stable update.
     """
     r = F.try_divide(
         F.regr_sxy(b, a), F.sqrt(F.regr_sxx(b, a) * F.regr_syy(b, a))
     )
-    return _finite(r)
+    varies = _varies(F.when(b.isNotNull(), a)) & _varies(F.when(a.isNotNull(), b))
+    return F.when(varies, _finite(r))
 
 
 def metric_correlation(summary: DataFrame, metrics=CORRELATION_METRICS) -> DataFrame:
@@ -68,7 +84,7 @@ def feature_stats(summary: DataFrame, features=(HOURS, RATIO)) -> dict:
     aggs = []
     for f in features:
         v = _finite(F.col(f).cast("double"))
-        aggs += [F.avg(v).alias(f"{f}_mean"), F.stddev_pop(v).alias(f"{f}_std")]
+        aggs += [F.avg(v).alias(f"{f}_mean"), deviation(v).alias(f"{f}_std")]
     row = summary.agg(*aggs).first()
     return {f: (row[f"{f}_mean"], row[f"{f}_std"]) for f in features}
 

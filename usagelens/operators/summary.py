@@ -22,7 +22,6 @@ from usagelens.functions.cleaning import (
     MISSING_TOKENS_SQL,
     encode_flag,
     is_missing,
-    null_if_missing,
     parse_minutes,
 )
 
@@ -35,9 +34,10 @@ def _null_if_nan(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def cleaned_for_summary(records: DataFrame) -> DataFrame:
-    """Present platforms with numeric minutes and the 0/1 flag (three columns)."""
+def cleaned_for_summary(records: DataFrame, *keep: str) -> DataFrame:
+    """Present platforms with numeric minutes, the 0/1 flag and the columns to ``keep``."""
     return records.where(~is_missing("platform")).select(
+        *keep,
         F.col("platform").alias(KEY),
         parse_minutes("daily_time_spent_min").alias("minutes"),
         encode_flag("verified_account").alias("flag"),
@@ -141,7 +141,7 @@ def finish_summary(partials: DataFrame, keys=(KEY,)) -> DataFrame:
 def platform_summary_partitioned(records: DataFrame, partitions: int = 2) -> DataFrame:
     """The summary built from per-part partial aggregates merged together.
 
-    Cleaned rows are split into ``partitions`` parts by a hash of the row,
+    Cleaned rows are split into ``partitions`` parts by a hash of the user,
     each part is aggregated per platform and the parts are merged.  The split
     also spreads a hot platform over ``partitions`` tasks in the first
     aggregation, so it doubles as a salted two-level aggregate.
@@ -152,9 +152,7 @@ def platform_summary_partitioned(records: DataFrame, partitions: int = 2) -> Dat
         F.col("platform").alias(KEY),
         parse_minutes("daily_time_spent_min").alias("minutes"),
         encode_flag("verified_account").alias("flag"),
-        F.pmod(
-            F.xxhash64(*[F.col(c) for c in records.columns]), F.lit(partitions)
-        ).alias("_part"),
+        F.pmod(F.xxhash64("user_id"), F.lit(partitions)).alias("_part"),
     )
     parts = summary_partials(clean, keys=(KEY, "_part"))
     return finish_summary(merge_partials(parts.drop("_part")))
@@ -211,11 +209,6 @@ def usage_quantiles(records: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def present_platform(c: str = "platform") -> Column:
-    """The platform text, NULL when missing (exported for other modules)."""
-    return null_if_missing(c)
-
-
 # ---- SQL statements of the same results, for checking ----------------------------
 _PRESENT_PLATFORM_SQL = (
     f"platform IS NOT NULL AND platform <> '' AND platform NOT IN ({MISSING_TOKENS_SQL})"

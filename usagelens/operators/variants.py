@@ -11,6 +11,7 @@ normal form's list holds distinct raw texts, never records.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 
 import pandas as pd
@@ -22,12 +23,16 @@ from pyspark.sql.types import StringType
 from usagelens.functions.cleaning import is_missing
 
 
+# Characters with the Unicode property White_Space.
+WHITE_SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+")
+
+
 def normal_form_text(value: str | None) -> str | None:
     """NFKC, then full case folding, then white-space runs to one space, trimmed."""
     if value is None:
         return None
     folded = unicodedata.normalize("NFKC", value).casefold()
-    return " ".join(folded.split())
+    return WHITE_SPACE.sub(" ", folded).strip(" ")
 
 
 @pandas_udf(StringType())

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagelens.config import checkpointed, target_table_name
+from usagelens.config import target_table_name, written
 from usagelens.operators.records import quarantine_reasons
 from usagelens.operators.runlog import fastest_mode
 from usagelens.operators.summary import (
@@ -24,7 +24,7 @@ from usagelens.operators.summary import (
     summary_from_batches,
 )
 from usagelens.functions.cleaning import encode_flag, parse_minutes
-from usagelens.sources.csv_lines import STATUS_OK, scan_csv_exports, validate_csv_files
+from usagelens.sources.csv_lines import STATUS_OK, file_headers, scan_csv_exports, validate_csv_files
 from usagelens.sources.csv_files import read_csv_exports
 from usagelens.sources.tables import read_user_records
 
@@ -37,28 +37,11 @@ RUN_LOG_TABLE = "etl_run_log"
 MODES = ("single", "hybrid", "parallel")
 
 
-def _refuse_self_overwrite(df: DataFrame, store, target: str) -> None:
-    """Raise when ``target`` is a table that ``df`` itself reads.
-
-    Overwriting the input of a lazy plan would truncate it before the plan
-    reads it and leave the table empty.
-    """
-    if hasattr(store, "path"):
-        target_path = store.path(target).rstrip("/") + "/"
-        for f in df.inputFiles():
-            if f.split(":", 1)[-1].lstrip("/").startswith(
-                target_path.split(":", 1)[-1].lstrip("/")
-            ):
-                raise ValueError(f"refusing to overwrite {target!r}: the plan reads it")
-
-
 def write_summary(
     summary: DataFrame, store, name: str = DEFAULT_TABLE, suffix: str = ""
 ) -> str:
     """Replace table ``name`` (or ``name_suffix``) with ``summary``; return its name."""
-    target = target_table_name(name, suffix)
-    _refuse_self_overwrite(summary, store, target)
-    return store.write_replace(summary, target)
+    return store.write_replace(summary, target_table_name(name, suffix))
 
 
 def etl_job(
@@ -72,13 +55,15 @@ def etl_job(
     return write_summary(platform_summary(records), store, name, suffix)
 
 
-def validate_export_files(lines: DataFrame, store, rejected: str = REJECTED_FILES_TABLE) -> DataFrame:
+def validate_export_files(
+    lines: DataFrame, store, rejected: str = REJECTED_FILES_TABLE, headers: DataFrame | None = None
+) -> DataFrame:
     """Status of every export file, with the rejected files written as a side table.
 
-    The status table holds one row per file; it is checkpointed so the
+    The status table holds one row per file; it is written first, so the
     side table and the returned frame come from one evaluation.
     """
-    status = checkpointed(validate_csv_files(lines))
+    status = written(validate_csv_files(lines, headers), "csv-status")
     store.write_replace(status.where(F.col("status") != STATUS_OK), rejected)
     return status
 
@@ -96,8 +81,9 @@ def etl_job_csv(
     with a missing required column or an overlong row are written to the
     ``rejected`` table and contribute nothing.  Returns the summary table name.
     """
-    status = validate_export_files(lines, store, rejected)
-    rows = scan_csv_exports(lines, status)
+    headers = file_headers(lines)
+    status = validate_export_files(lines, store, rejected, headers)
+    rows = scan_csv_exports(lines, status, headers)
     summary = summarize_clean(
         rows.where(F.col("platform").isNotNull()).select(
             F.col("platform").alias(KEY),
@@ -113,7 +99,8 @@ def etl_job_csv_files(
 ) -> str:
     """Read CSV export files from ``path`` (file, folder or glob), summarise, replace.
 
-    Files read together share one header; returns the summary table name.
+    Each file is read by its own header; broken files contribute nothing.
+    Returns the summary table name.
     """
     rows = read_csv_exports(spark, path)
     summary = summarize_clean(

@@ -13,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from usagelens.operators.metrics import (
@@ -120,13 +120,12 @@ def report_job(
 ) -> Report:
     """Read the named summary table whole and write every report table.
 
-    ``output_store`` defaults to ``store``.  An output table with the same
-    name as the input in the same store is refused: overwriting the table a
-    plan reads would leave it empty.
+    ``output_store`` defaults to ``store``.  An output table that is the input
+    itself is refused: overwriting the table a plan reads would leave it empty.
     """
     output_store = output_store or store
     names = {t: f"{output_prefix}_{t}" for t in REPORT_TABLES}
-    if output_store is store and input_name in names.values():
+    if any(store.same_table(output_store, input_name, name) for name in names.values()):
         raise ValueError(f"report output would overwrite its input {input_name!r}")
     summary = store.read(input_name).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -142,8 +141,3 @@ def etl_then_report(records: DataFrame, store, k: int = 5, seed: int = 42) -> Re
     """Run the ETL with its defaults, then the report on the table it returned."""
     written = etl_job(records, store)
     return report_job(store, input_name=written, k=k, seed=seed)
-
-
-def read_report_frame(spark: SparkSession, report: Report) -> DataFrame:
-    """The wide per-platform report frame (kept for symmetry with stored tables)."""
-    return report.wide

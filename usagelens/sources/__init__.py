@@ -2,7 +2,6 @@
 
 from usagelens.sources.csv_lines import (
     REQUIRED_HEADERS,
-    parse_export_lines,
     scan_csv_exports,
     validate_csv_files,
 )
@@ -12,7 +11,6 @@ from usagelens.sources.tables import USER_TEXT_COLUMNS, read_table, read_user_re
 
 __all__ = [
     "REQUIRED_HEADERS",
-    "parse_export_lines",
     "scan_csv_exports",
     "validate_csv_files",
     "read_csv_exports",

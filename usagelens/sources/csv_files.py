@@ -2,20 +2,21 @@
 
 A path may be one file, a folder or a glob; Spark splits large files into
 blocks of ``spark.sql.files.maxPartitionBytes`` and reads them in parallel.
-Every value is read as text (no type inference), an empty field is NULL and
-the missing-value tokens become NULL as well.  The reader takes its column
-names from the header; files read together must share one header.  Files
-whose headers differ in order or columns are read through the line table
-(``csv_lines``), which binds every file by its own header.
+Every file is bound by its own header: files with equal headers are read
+together, and the groups are combined by column name.  Values are text (no type
+inference); empty fields and missing-value tokens are NULL.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from usagelens.config import hadoop_path, written
 from usagelens.functions.cleaning import null_if_missing
-from usagelens.sources.csv_lines import REQUIRED_HEADERS
+from usagelens.sources.csv_lines import REQUIRED_HEADERS, split_fields
 
 # Optional header names of an export file and the column each feeds.
 OPTIONAL_HEADERS = {
@@ -26,26 +27,54 @@ OPTIONAL_HEADERS = {
 }
 
 
-def read_csv_exports(spark: SparkSession, path: str) -> DataFrame:
+def files_by_header(spark: SparkSession, path: str) -> list[tuple[list[str], list[str]]]:
+    """Each distinct header (line 1, as fields) with the files that have it."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("at"),
+        F.regexp_replace("value", "^\ufeff|\r$", "").alias("line"),
+    )
+    first = lines.where("start = 0").groupBy("file").agg(F.min_by("line", "at").alias("line"))
+    groups = first.groupBy(split_fields(F.col("line")).alias("header")).agg(F.sort_array(F.collect_list("file")).alias("files"))
+    return sorted((g["header"], g["files"]) for g in groups.collect())
+
+
+def read_csv_exports(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Export rows from CSV files, bound by header name, every value as text.
 
-    Raises ``ValueError`` when a required header column is absent.  Columns
-    beyond the known headers are ignored.
+    Files that lack a required column or have a row longer than their header
+    are left out; ``ValueError`` is raised when no file has the required
+    columns.  An optional column is NULL where a file lacks it, and further
+    columns are ignored.  With ``multi_line``, quoted fields may hold line
+    breaks, and a file is read by one task.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", False)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    present = set(raw.columns)
-    missing = [h for h in REQUIRED_HEADERS if h not in present]
-    if missing:
-        raise ValueError(f"CSV header lacks required columns: {missing}")
-    wanted = {**REQUIRED_HEADERS, **{h: c for h, c in OPTIONAL_HEADERS.items() if h in present}}
-    return raw.select(
-        *[null_if_missing(F.col(f"`{h}`")).alias(out) for h, out in wanted.items()]
-    )
+    known = REQUIRED_HEADERS | OPTIONAL_HEADERS
+    groups = []
+    for header, files in files_by_header(spark, path):
+        if not set(REQUIRED_HEADERS) <= set(header):
+            continue
+        names = [f"_{k}" for k in range(len(header))]
+        raw = (
+            spark.read.schema(", ".join(f"{c} string" for c in [*names, "_line"]))
+            .option("header", True)
+            .option("escape", '"')
+            .option("multiLine", multi_line)
+            .option("columnNameOfCorruptRecord", "_line")
+            .option("columnPruning", False)  # else rows are only split as far as needed
+            .csv([hadoop_path(spark, spark._jvm.java.net.URI(f))[1].toString() for f in files])
+        )
+        # A row of another length than the header keeps its line.
+        too_many = F.coalesce(F.size(split_fields(F.col("_line"))) > len(header), F.lit(False))
+        values = [
+            (null_if_missing(F.col(names[header.index(h)])) if h in header else F.lit(None).cast("string")).alias(c)
+            for h, c in known.items()
+        ]
+        groups.append(raw.select(*values, too_many.alias("_too_many"), F.col("_metadata.file_path").alias("_file")))
+    if not groups:
+        raise ValueError(f"no CSV header under {path} has the required columns {list(REQUIRED_HEADERS)}")
+    rows = reduce(DataFrame.unionByName, groups)
+    # Spark refuses to read the lines without a value from them.
+    files = rows.groupBy("_file").agg(F.bool_or("_too_many").alias("rejected"), F.count("platform").alias("platforms"))
+    rejected = written(files, "csv-files").where("rejected")
+    return rows.join(rejected, "_file", "left_anti").select(*known.values())

@@ -7,10 +7,9 @@ name of their own file, never by position.  Files with a missing required
 column or a data row longer than the header are rejected whole.
 
 Plan shape: the header lines are a filter of the same scan.  Headers and
-file statuses are per-file tables (one row per file): they are checkpointed
-and broadcast after a row-count check, so the data lines are parsed where
-they are read and never shuffled by file.  Only when the number of files
-passes the bound do the joins fall back to shuffle joins on ``file_id``.
+file statuses are per-file tables (one row per file): they are written to the
+shared folder, and Spark broadcasts them as long as their bytes allow, so the
+data lines are parsed where they are read and never shuffled by file.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from usagelens.config import broadcast_if_small, checkpointed
+from usagelens.config import written
 from usagelens.functions.cleaning import null_if_missing
 
 # Header names every export file must carry, and the output column each feeds.
@@ -31,9 +30,9 @@ REQUIRED_HEADERS = {
 # One field per match, each match opening with the comma before its field (a
 # comma is put in front of the line): a quoted field (doubled quotes inside)
 # that ends at a comma or the line's end, else everything up to the next
-# comma.  The quoted branch is an unrolled loop, so matching is linear in the
-# line length and needs no backtracking stack for long fields.
-_FIELD = r',("[^"]*(?:""[^"]*)*"(?=,|$)|[^,]*)'
+# comma.  The quoted branch never gives back what it matched, so a long field
+# needs no backtracking stack.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*)'
 
 STATUS_OK = "ok"
 STATUS_MISSING_COLUMN = "missing_column"
@@ -61,64 +60,26 @@ def split_fields(line: Column) -> Column:
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file that has a line 1: ``file_id`` and its ``header`` fields.
 
-    The table has one row per file, so it is checkpointed to the shared
-    folder and broadcast when its row count allows; the data lines are then
-    never shuffled by file, and a file holding a large share of all lines
-    costs no more than any other.
+    The table is written once for all steps that bind lines to their header.
     """
     headers = lines.where(F.col("line_no") == 1).select(
         "file_id",
         split_fields(_clean_line(F.col("line"), F.col("line_no"))).alias("header"),
     )
-    return broadcast_if_small(checkpointed(headers))
+    return written(headers, "csv-headers")
 
 
-def parse_export_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
-    """Data lines joined to their file's header, with fields split.
-
-    One row per non-empty data line (line_no > 1): ``file_id``, ``line_no``,
-    ``fields``, ``header`` (NULL when the file has no line 1) and
-    ``too_many`` (the line has more fields than the header).
-    """
-    if headers is None:
-        headers = file_headers(lines)
+def _parsed(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """All lines with their fields, their file's header and whether they are data."""
     cleaned = lines.select(
         "file_id", "line_no", _clean_line(F.col("line"), F.col("line_no")).alias("line")
     )
-    data = cleaned.where((F.col("line_no") > 1) & (F.col("line") != ""))
-    parsed = data.join(headers, "file_id", "left").select(
+    return cleaned.join(headers, "file_id", "left").select(
         "file_id",
         "line_no",
-        split_fields(F.col("line")).alias("fields"),
         "header",
-    )
-    return parsed.withColumn(
-        "too_many",
-        F.coalesce(F.size("fields") > F.size("header"), F.lit(False)),
-    )
-
-
-def _file_status(parsed: DataFrame, lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """One row per file: status, first_bad_line, data_rows."""
-    files = lines.select("file_id").distinct()
-    stats = parsed.groupBy("file_id").agg(
-        F.min(F.when(F.col("too_many"), F.col("line_no"))).alias("first_bad_line"),
-        F.count(F.lit(1)).alias("data_rows"),
-    )
-    has_required = F.lit(True)
-    for name in REQUIRED_HEADERS:
-        has_required = has_required & F.coalesce(
-            F.array_contains(F.col("header"), F.lit(name)), F.lit(False)
-        )
-    joined = files.join(headers, "file_id", "left").join(stats, "file_id", "left")
-    return joined.select(
-        F.col("file_id").cast("bigint").alias("file_id"),
-        F.when(~has_required, F.lit(STATUS_MISSING_COLUMN))
-        .when(F.col("first_bad_line").isNotNull(), F.lit(STATUS_TOO_MANY_FIELDS))
-        .otherwise(F.lit(STATUS_OK))
-        .alias("status"),
-        F.col("first_bad_line").cast("int").alias("first_bad_line"),
-        F.coalesce(F.col("data_rows"), F.lit(0)).cast("bigint").alias("data_rows"),
+        split_fields(F.col("line")).alias("fields"),
+        ((F.col("line_no") > 1) & (F.col("line") != "")).alias("is_data"),
     )
 
 
@@ -127,12 +88,26 @@ def validate_csv_files(lines: DataFrame, headers: DataFrame | None = None) -> Da
 
     ``first_bad_line`` is the first data line longer than the header (for
     any status) and ``data_rows`` counts the non-empty lines after line 1.
-    The per-file aggregates are partial aggregates, so a large file costs one
-    partial row per task.
+    One grouping gives all of it, with one partial row per file and task.
     """
-    if headers is None:
-        headers = file_headers(lines)
-    return _file_status(parse_export_lines(lines, headers), lines, headers)
+    parsed = _parsed(lines, file_headers(lines) if headers is None else headers)
+    required = F.array(*[F.lit(name) for name in REQUIRED_HEADERS])
+    complete = F.coalesce(F.size(F.array_except(required, "header")) == 0, F.lit(False))
+    too_many = F.col("is_data") & (F.size("fields") > F.size("header"))
+    per_file = parsed.groupBy(F.col("file_id").cast("bigint").alias("file_id")).agg(
+        F.bool_and(complete).alias("complete"),
+        F.min(F.when(too_many, F.col("line_no"))).cast("int").alias("first_bad_line"),
+        F.count_if("is_data").alias("data_rows"),
+    )
+    return per_file.select(
+        "file_id",
+        F.when(~F.col("complete"), F.lit(STATUS_MISSING_COLUMN))
+        .when(F.col("first_bad_line").isNotNull(), F.lit(STATUS_TOO_MANY_FIELDS))
+        .otherwise(F.lit(STATUS_OK))
+        .alias("status"),
+        "first_bad_line",
+        "data_rows",
+    )
 
 
 def _field(name: str) -> Column:
@@ -143,23 +118,22 @@ def _field(name: str) -> Column:
     return null_if_missing(value)
 
 
-def scan_csv_exports(lines: DataFrame, status: DataFrame | None = None) -> DataFrame:
+def scan_csv_exports(
+    lines: DataFrame, status: DataFrame | None = None, headers: DataFrame | None = None
+) -> DataFrame:
     """Rows of the accepted export files, bound by header name.
 
     One row per data line of a file whose status is ok: ``file_id``,
     ``line_no`` and the required values as text, missing fields (absent,
-    empty or a missing-value token) as NULL.  Pass ``status`` when the file
-    statuses are already computed, so they are not derived twice.  The ok
-    files (one row each) are checkpointed and broadcast when their count
-    allows, so the semi join does not shuffle the lines.
+    empty or a missing-value token) as NULL.  Pass ``status`` and ``headers``
+    when they are already written, so they are not derived twice.
     """
-    headers = file_headers(lines)
-    parsed = parse_export_lines(lines, headers)
+    if headers is None:
+        headers = file_headers(lines)
     if status is None:
-        status = _file_status(parsed, lines, headers)
+        status = written(validate_csv_files(lines, headers), "csv-status")
     ok_files = status.where(F.col("status") == STATUS_OK).select("file_id")
-    ok_files = broadcast_if_small(checkpointed(ok_files))
-    accepted = parsed.join(ok_files, "file_id", "left_semi")
+    accepted = _parsed(lines, headers).where("is_data").join(ok_files, "file_id", "left_semi")
     return accepted.select(
         F.col("file_id").cast("bigint").alias("file_id"),
         F.col("line_no").cast("int").alias("line_no"),

@@ -2,14 +2,17 @@
 
 A store maps a validated table name to storage.  ``write_replace`` drops
 whatever the target held and writes the frame's rows and columns only (no
-index column); ``read`` returns every row and column of a table.
+index column); ``read`` returns every row and column of a table.  A frame that
+reads the target itself is refused: it would find the table already dropped.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
-from usagelens.config import target_table_name, validate_identifier
+from usagelens.config import hadoop_path, target_table_name, validate_identifier
 
 
 class ParquetTableStore:
@@ -33,6 +36,10 @@ class ParquetTableStore:
     def write_replace(self, df: DataFrame, name: str, suffix: str = "") -> str:
         """Replace table ``name`` (or ``name_suffix``) with ``df``; return the name."""
         target = target_table_name(name, suffix)
+        own = self._location(self.path(target)) + "/"
+        uri = self.spark._jvm.java.net.URI
+        if any((self._location(uri(f)) + "/").startswith(own) for f in df.inputFiles()):
+            raise ValueError(f"refusing to overwrite {target!r}: the plan reads it")
         df.write.mode("overwrite").parquet(self.path(target))
         return target
 
@@ -40,10 +47,13 @@ class ParquetTableStore:
         df.write.mode("append").parquet(self.path(name))
         return name
 
+    def _location(self, path) -> str:
+        return hadoop_path(self.spark, path)[1].toString()
+
     def same_table(self, other: "ParquetTableStore", name: str, other_name: str) -> bool:
-        return isinstance(other, ParquetTableStore) and self.path(name) == other.path(
-            other_name
-        )
+        return isinstance(other, ParquetTableStore) and self._location(
+            self.path(name)
+        ) == self._location(other.path(other_name))
 
 
 class JdbcTableStore:
@@ -75,17 +85,25 @@ class JdbcTableStore:
         )
 
     def write_replace(self, df: DataFrame, name: str, suffix: str = "") -> str:
+        """Replace table ``name`` (or ``name_suffix``) with ``df``; return the name.
+
+        A plan that reads a table of this name from any database is refused.
+        """
         target = target_table_name(name, suffix)
-        text_cols = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
+        plan = df._jdf.queryExecution().analyzed().toString()
+        if re.search(rf"JDBCRelation\({target}\)", plan, re.IGNORECASE):
+            raise ValueError(f"refusing to overwrite {target!r}: the plan reads it")
         writer = df.write.mode("overwrite").option("numPartitions", self.num_partitions)
-        if text_cols:
-            writer = writer.option(
-                "createTableColumnTypes",
-                ", ".join(f'"{c}" {self.string_type}' for c in text_cols),
-            )
+        if types := self.column_types(df):
+            writer = writer.option("createTableColumnTypes", types)
         writer.jdbc(self.url, target, properties=self.properties)
         return target
 
+    def column_types(self, df: DataFrame) -> str:
+        """Types of the text columns, as Spark's schema parser reads them."""
+        text_cols = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
+        return ", ".join(f"`{c.replace('`', '``')}` {self.string_type}" for c in text_cols)
+
     def append(self, df: DataFrame, name: str) -> str:
         df.write.mode("append").jdbc(
             self.url, validate_identifier(name), properties=self.properties

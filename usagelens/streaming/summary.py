@@ -13,6 +13,7 @@ the number of platforms (or runs), not with the number of rows.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,18 +35,15 @@ RUN_LOG_SCHEMA = (
 
 def read_parquet_stream(
     spark: SparkSession,
-    folder: str,
+    path: str,
     schema: str,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A streaming read of the Parquet files arriving in ``folder``."""
+    """A streaming read of the Parquet files that arrive under ``path``, a folder or a pattern."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def _publisher(store, table: str):
@@ -131,18 +129,19 @@ def _csv_batch_handler(state, store, table: str, rejected_root: str):
     only republished, and one that had not is redone on the last commit.
     Rejected files go to ``rejected_root/batch=<id>``, overwritten on replay.
     """
-    from usagelens.config import checkpointed
+    from usagelens.config import written
     from usagelens.functions.cleaning import encode_flag, parse_minutes
     from usagelens.operators.summary import KEY
-    from usagelens.sources.csv_lines import STATUS_OK, scan_csv_exports, validate_csv_files
+    from usagelens.sources.csv_lines import STATUS_OK, file_headers, scan_csv_exports, validate_csv_files
 
     def handle(lines: DataFrame, batch_id: int) -> None:
         if not state.is_committed(batch_id):
-            status = checkpointed(validate_csv_files(lines))
+            headers = file_headers(lines)
+            status = written(validate_csv_files(lines, headers), "csv-status")
             status.where(F.col("status") != STATUS_OK).write.mode("overwrite").parquet(
                 f"{rejected_root}/batch={batch_id}"
             )
-            rows = scan_csv_exports(lines, status).where(F.col("platform").isNotNull())
+            rows = scan_csv_exports(lines, status, headers).where(F.col("platform").isNotNull())
             clean = rows.select(
                 F.col("platform").alias(KEY),
                 parse_minutes("daily_time_spent_min").alias("minutes"),
@@ -187,6 +186,8 @@ def rejected_files(spark: SparkSession, state_root: str) -> DataFrame:
     """Every rejected file listed by a CSV summary stream so far."""
     schema = "file_id bigint, status string, first_bad_line int, data_rows bigint, batch int"
     try:
-        return spark.read.parquet(f"{state_root}/rejected")
-    except Exception:
+        return spark.read.schema(schema).parquet(f"{state_root}/rejected")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
