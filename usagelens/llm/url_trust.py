@@ -3,7 +3,8 @@
 Hosts that a rule allows pass trust along the edges of the host graph; hosts
 that a rule blocks pass distrust against them, since a site that links to bad
 sites is suspect, while one that bad sites link to is not. Both are personalised
-PageRanks that start from the pages the rules judge.
+PageRanks that start from the pages the rules judge and from linked hosts that a
+rule covers as a whole.
 """
 
 from __future__ import annotations
@@ -112,8 +113,11 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], least_trust:
     edges = stored(links.select(F.lit("trust").alias("walk"), "src", "dst", "share").unionAll(against), "host-walks")
 
     walk = F.when(F.col("by_rule.verdict") == "allow", "trust").otherwise("distrust").alias("walk")
-    seeds = judged.where("by_rule is not null").groupBy(walk, "host").agg(F.count("*").alias("n"))
-    total = judged.where("by_rule is not null").agg(F.count("*").alias("all"))  # one row
+    hosts = links.select(F.explode(F.array("src", "dst")).alias("host")).distinct()
+    whole = hosts.withColumn("by_rule", match_rule(F.col("host"), F.lit("/"), rules))
+    ruled = judged.select("host", "by_rule").unionAll(whole).where("by_rule is not null")
+    seeds = ruled.groupBy(walk, "host").agg(F.count("*").alias("n"))
+    total = ruled.agg(F.count("*").alias("all"))  # one row
     seeds = stored(seeds.join(F.broadcast(total)).select("walk", "host", (F.col("n") / F.col("all")).alias("seed")), "host-seeds")
 
     ranks = (
