@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from usagelens.llm.decontaminate import add_leaks
 from usagelens.llm.quality_classifier import score_quality
-from usagelens.llm.toxicity import score_toxicity
+from usagelens.llm.toxicity import score_toxicity, train_cnn, word_ids
 from usagelens.llm.url_trust import judge_urls, spread
 
 DOCS = "doc_id long, text string, lang string, score string, leaks string"
@@ -45,6 +45,14 @@ def test_classifiers_on_held_out_texts(labelled, score, label):
     assert score(docs.where("doc_id < 0"), labels, F.lit(True), [F.col("doc_id")]).collect() == []
 
 
+def test_toxicity_of_a_text_does_not_depend_on_its_neighbours():
+    rng = random.Random(2)
+    texts = [" ".join(rng.choice(["one", "two", "six", "ten"]) for _ in range(rng.randrange(40))).encode() for _ in range(200)]
+    net = train_cnn(texts, np.arange(200) % 2)
+    alone = [net.logits(*word_ids([t]))[0] for t in texts]
+    assert net.logits(*word_ids(texts)) == pytest.approx(alone, abs=1e-3)
+
+
 def test_benchmark_items_are_found_whole_only(spark):
     rng = random.Random(6)
 
