@@ -71,6 +71,17 @@ def test_quality_limits_follow_each_group(spark):
     assert [i for i, k in kept.items() if not k] == [6]
 
 
+@pytest.mark.parametrize("size", [40, 150, 250])
+def test_quality_limits_follow_small_groups_too(spark, size):
+    rng, rows = random.Random(3), []
+    for i in range(600 + size):  # made-up texts: a tenth of what source b writes are symbols, source a has none
+        words = [f"v{rng.randrange(10**5, 10**6)}" for _ in range(80)]
+        symbols = 0 if i >= size else 400 if i == 0 else rng.randrange(58, 66)
+        rows.append((i, " ".join([*words, "#" * symbols]), "en", "b" if i < size else "a", "", ""))
+    kept = {r.doc_id: r.kept for r in apply_quality_rules(spark.createDataFrame(rows, FIELDS)).collect()}
+    assert [i for i, k in kept.items() if not k] == [0]
+
+
 def test_katz_scores_equal_a_plain_model(docs, rows):
     learn = F.col("doc_id") % 4 != 1
     tokens = {i: [*WORD.findall(re.sub("[A-Z]+", lambda m: m[0].lower(), t or "")), None] for i, t, *_ in rows}

@@ -3,7 +3,7 @@
 Fixed rules drop texts that are too short or repeat themselves. The other
 limits are not fixed: each pair of language and source has its own, taken from
 quantile sketches of its documents. Sketches merge, so a group is summarized in
-every task at once and small groups borrow the sketch of their language.
+every task at once. The fewer documents a group has, the more its language counts.
 """
 
 from __future__ import annotations
@@ -26,7 +26,9 @@ MAX_REPEATED_PERCENT = 50
 #: ordinary variation.
 MEASURES = {"symbol_share": 0.02, "dup_line_share": 0.35, "repeat_share": 0.3, "chars_per_word": 1.5}
 FENCE = 3.0
-MIN_GROUP = 200
+#: Documents that a group's language counts as beside its own. Quartiles of few
+#: documents are rough, but a limit lies several quartile distances away.
+BORROWED = 5
 
 
 def _let(value: Column, use) -> Column:
@@ -84,12 +86,12 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     ).select("doc_id", "lang", "source", "w.*", "n_symbols", "n_dup_lines", "n_lines")
 
 
-def group_limits(measured: DataFrame, fence: float = FENCE, min_group: int = MIN_GROUP) -> DataFrame:
+def group_limits(measured: DataFrame, fence: float = FENCE, borrowed: float = BORROWED) -> DataFrame:
     """One row per language and source with the upper limit of every measure.
 
     A limit is the upper quartile plus ``fence`` times the distance between the
-    quartiles. A group of fewer than ``min_group`` documents takes the sketch
-    of its language, and a small language that of all documents.
+    quartiles. A group's quartiles are averaged with those of its language, which
+    weigh as much as ``borrowed`` documents, and a language's with those of all.
     """
     by_group = measured.groupBy("lang", "source").agg(
         F.count("*").alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES]
@@ -98,25 +100,24 @@ def group_limits(measured: DataFrame, fence: float = FENCE, min_group: int = MIN
     by_lang = by_group.groupBy("lang").agg(F.sum("n").alias("n"), *merged)
     overall = by_lang.agg(*merged)
 
-    def quantile(sketch: Column, q: float) -> Column:
-        return F.kll_sketch_get_quantile_double(sketch, F.lit(q))
+    def quartile(m: str, q: float) -> Column:
+        value = F.kll_sketch_get_quantile_double(f"o.{m}", F.lit(q))
+        for level in ("l", "g"):
+            own = F.kll_sketch_get_quantile_double(f"{level}.{m}", F.lit(q))
+            value = own + (value - own) * borrowed / (F.col(f"{level}.n") + borrowed)
+        return value
 
     g, l, o = by_group.alias("g"), by_lang.alias("l"), overall.alias("o")
     joined = g.join(l, F.col("g.lang").eqNullSafe(F.col("l.lang"))).join(F.broadcast(o))
 
     def limit(m: str, least: float) -> Column:
-        sketch = (
-            F.when(F.col("g.n") >= min_group, F.col(f"g.{m}"))
-            .when(F.col("l.n") >= min_group, F.col(f"l.{m}"))
-            .otherwise(F.col(f"o.{m}"))
-        )
-        high, low = quantile(sketch, 0.75), quantile(sketch, 0.25)
+        high, low = quartile(m, 0.75), quartile(m, 0.25)
         return (high + F.greatest(fence * (high - low), F.lit(least))).alias(f"max_{m}")
 
     return joined.select("g.lang", "g.source", *[limit(m, least) for m, least in MEASURES.items()])
 
 
-def apply_quality_rules(docs: DataFrame, fence: float = FENCE, min_group: int = MIN_GROUP) -> DataFrame:
+def apply_quality_rules(docs: DataFrame, fence: float = FENCE, borrowed: float = BORROWED) -> DataFrame:
     """The counts of every document and whether it stays.
 
     ``docs`` needs ``doc_id``, ``text``, ``lang`` and ``source``; further
@@ -137,7 +138,7 @@ def apply_quality_rules(docs: DataFrame, fence: float = FENCE, min_group: int =
         ),
         "quality-measures",
     )
-    limits = group_limits(measured, fence, min_group).withColumnsRenamed({"lang": "of_lang", "source": "of_source"})
+    limits = group_limits(measured, fence, borrowed).withColumnsRenamed({"lang": "of_lang", "source": "of_source"})
     joined = measured.join(
         limits, F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source")), "left"
     )
