@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from usagelens.llm.decontaminate import add_leaks
 from usagelens.llm.quality_classifier import score_quality
-from usagelens.llm.toxicity import score_toxicity, train_cnn, word_ids
+from usagelens.llm.toxicity import language_thresholds, score_toxicity, train_cnn, word_ids
 from usagelens.llm.url_trust import judge_urls, spread
 
 DOCS = "doc_id long, text string, lang string, score string, leaks string"
@@ -53,6 +53,17 @@ def test_toxicity_of_a_text_does_not_depend_on_its_neighbours():
     assert net.logits(*word_ids(texts)) == pytest.approx(alone, abs=1e-3)
 
 
+def test_thresholds_do_not_depend_on_the_share_of_toxic_labels_in_the_sample():
+    rng = np.random.default_rng(5)
+    score = rng.beta(0.5, 3, 60_000)
+    y = (rng.random(len(score)) < score).astype(float)
+    toxic, clean = np.flatnonzero(y), np.flatnonzero(y == 0)
+    balanced = np.concatenate([toxic, clean[: len(toxic)]])
+    natural, even = (language_thresholds(score[k], y[k], ["en"] * len(k), y.mean())["en"] for k in (np.arange(len(y)), balanced))
+    assert natural == pytest.approx(0.5, abs=0.06)
+    assert even == pytest.approx(natural, abs=0.06)
+
+
 def test_benchmark_items_are_found_whole_only(spark):
     rng = random.Random(6)
 
