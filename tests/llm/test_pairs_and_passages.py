@@ -3,8 +3,12 @@
 import random
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
+from usagelens.llm.blocks import to_blocks
 from usagelens.llm.jaccard_join import link_documents
-from usagelens.llm.suffix_dedup import remove_repeats
+from usagelens.llm.suffix_dedup import CROWDED, deal_segments, remove_repeats
 
 FIELDS = "doc_id long, text string, component_id string, kept int"
 
@@ -65,18 +69,28 @@ def _plain_removal(rows, length=50):
     return out
 
 
-def test_removed_passages_equal_a_plain_search(spark):
+@pytest.mark.parametrize("crowded", [0, 20, CROWDED])
+def test_removed_passages_equal_a_plain_search(spark, crowded):
     rng = random.Random(5)
     shared = [" ".join(_words(rng, 12)) for _ in range(6)] + ["ab" * 80, "z" * 49, "é" * 40]
     rows = [(i, " ".join(rng.choice([rng.choice(shared), *_words(rng, 2)]) for _ in range(rng.randrange(9)))) for i in range(0, 300, 2)]
     rows += [(1, None), (3, ""), (5, shared[0]), (999, shared[0][:49]), (1001, rows[7][1])]
     rng.shuffle(rows)
     df = spark.createDataFrame([(i, t, "own", 1) for i, t in rows], FIELDS).repartition(4)
-    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(df).collect()}
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(df, crowded).collect()}
     assert got == _plain_removal(rows)
     assert sum(r[1] for r in got.values()) > 1000
 
 
+def test_a_passage_of_all_documents_is_dealt_to_many_tasks(spark):
+    rng = random.Random(8)
+    shared = " this one sentence stands in every document of the table "
+    texts = ["".join(rng.choices("abcdefghij", k=60)) + shared + "".join(rng.choices("abcdefghij", k=60)) for _ in range(6000)]
+    df = spark.createDataFrame([(i, t, "", 0) for i, t in enumerate(texts)], FIELDS).repartition(4)
+    sizes = [r[1] for r in deal_segments(to_blocks(df), 16).groupBy("bucket").agg(F.sum(F.length("segments"))).collect()]
+    assert max(sizes) < sum(sizes) / 8
+
+
 def test_rows_of_one_document_do_not_cut_each_other(spark):
     text = "a passage that is certainly longer than fifty bytes, twice in the table"
     df = spark.createDataFrame([(4, text, "", 0), (4, text, "", 0), (9, text, "", 0)], FIELDS)

@@ -12,8 +12,13 @@ dealt out by that gram, so that all copies of a window meet in one suffix array.
 Segments whose gram occurs in one document only stay where they are.
 
 Texts travel in blocks. Within a block, copies of a segment are settled at once
-and only the earliest is dealt out; so a passage that a third of all documents
-share reaches its suffix array once per block.
+and only the earliest is dealt out; so the inside of a passage that a third of
+all documents share reaches its suffix array once per block.
+
+Segments at the edges of such a passage hold what surrounds it in each document
+and all differ. A gram with many of them is not dealt as a whole: each of its
+windows goes by its own hash, with the first document of the block that has it,
+and comes back with the first of all.
 """
 
 from __future__ import annotations
@@ -28,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from usagelens.llm.blocks import block_rows, to_blocks
+from usagelens.llm.blocks import block_rows, packed, to_blocks, unpacked
 from usagelens.llm.stored import stored
 from usagelens.llm.textbytes import hash_sums, mixed, range_hashes, text_bytes
 
@@ -36,6 +41,9 @@ MIN_LENGTH = 50
 GRAM = 20
 #: Text whose segments meet in one task, about.
 BUCKET_BYTES = 6 << 20
+#: Segments of one gram that may meet in one task; a long segment counts once per ``LONG`` bytes.
+CROWDED = 1000
+LONG = 256
 
 
 class Segments:
@@ -69,6 +77,12 @@ class Segments:
         least[order] = self.doc_id[order[new]][np.cumsum(new) - 1]
         return self.doc_id > least
 
+    def windows(self, chosen: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Place, hash and ``doc_id`` of every window in the chosen segments."""
+        start, count = self.start[chosen], (self.end - self.start)[chosen] - MIN_LENGTH + 1
+        at = _ranges(start, count)
+        return at, range_hashes(self.sums, at, at + MIN_LENGTH), np.repeat(self.doc_id[chosen], count)
+
 
 def previous_smaller(values: np.ndarray) -> np.ndarray:
     """For each place the nearest one before it with a smaller value, or -1.
@@ -131,60 +145,71 @@ def _runs(at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     return at[new], np.append(at[np.flatnonzero(new)[1:] - 1], at[-1:]) + length
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``kept`` (the bytes that stay), ``n_bytes``, ``n_removed`` and ``n_spans`` (removed runs).
+def _later_windows(own: Segments, firsts: np.ndarray) -> np.ndarray:
+    """Places of the windows whose hash is in ``firsts`` with an earlier document."""
+    window, least = firsts[:, np.argsort(firsts[0])]
+    at, hashes, doc_id = own.windows()
+    # Most windows are ruled out by a few bits of their hash, without a search.
+    bits = np.uint64((1 << 20) - 1)
+    listed = np.zeros(1 << 20, bool)
+    listed[window & bits] = True
+    maybe = np.flatnonzero(listed[hashes & bits])
+    found = np.minimum(np.searchsorted(window, hashes[maybe]), len(window) - 1)
+    return at[maybe[(window[found] == hashes[maybe]) & (doc_id[maybe] > least.view(np.int64)[found])]]
 
-    ``docs`` needs ``doc_id`` (never null) and ``text``; of columns with those
-    new names the old ones are left out. Matches never reach from one document
-    into another, and documents are compared as they came, not as they end up.
-    Null texts are empty. Rows with equal ``doc_id`` don't remove each other's
-    passages. Bytes are removed regardless of characters.
+
+def deal_segments(blocks: DataFrame, n_buckets: int, crowded: int = CROWDED) -> DataFrame:
+    """What every block sends to each ``bucket``: ``segments``, or distinct windows from bucket ``n_buckets`` on.
+
+    Windows are those of grams with more than ``crowded`` segments.
     """
-    added = ["kept", "n_bytes", "n_removed", "n_spans"]
-    docs = docs.select(*[c for c in docs.columns if c.lower() not in added])
-    blocks = to_blocks(docs)
-    total = blocks.agg(F.sum("size")).first()[0] or 0
-    n_buckets = 1 + total // BUCKET_BYTES
 
     def deal(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Sorted distinct grams as 32 bits each, the bucket of each, and where each bucket begins."""
-        bucket, short = (gram % np.uint64(n_buckets)).astype(np.int64), gram >> np.uint64(32)
-        keys = np.unique((bucket.astype(np.uint64) << np.uint64(32)) | short)
-        bucket = (keys >> np.uint64(32)).astype(np.int64)
-        return keys, bucket, np.searchsorted(bucket, np.arange(n_buckets + 1))
+        """Sorted distinct grams as 32 bits each, which of them each of ``gram`` is, and where each bucket begins."""
+        full = ((gram % np.uint64(n_buckets)) << np.uint64(32)) | (gram >> np.uint64(32))
+        keys = np.unique(full)
+        return keys, np.searchsorted(keys, full), np.searchsorted((keys >> np.uint64(32)).astype(np.int64), np.arange(n_buckets + 1))
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, rows in zip(batch["block"].to_pylist(), batch["rows"], strict=True):
-                keys, _, first = deal(Segments(block_rows(rows.as_py())).gram)
-                short = keys.astype(np.uint32)
+                own = Segments(block_rows(rows.as_py()))
+                keys, at, first = deal(own.gram)
+                counts = np.bincount(at, ~own.later_copies() * (1 + (own.end - own.start) // LONG), len(keys))
                 full = np.flatnonzero(np.diff(first))
-                yield pa.RecordBatch.from_pydict(
-                    {"bucket": full, "block": np.full(len(full), block), "grams": [short[first[k] : first[k + 1]].tobytes() for k in full]}
-                )
+                found = {"bucket": full, "block": np.full(len(full), block)}
+                for name, values in (("grams", keys), ("counts", counts)):
+                    values = values.astype(np.uint32)
+                    found[name] = [values[first[k] : first[k + 1]].tobytes() for k in full]
+                yield pa.RecordBatch.from_pydict(found)
 
     def repeated(rows: pd.DataFrame) -> pd.DataFrame:
         lists = [np.frombuffer(g, np.uint32) for g in rows["grams"]]
-        ordered = np.sort(np.concatenate(lists))
-        twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-        marks = [np.packbits(np.isin(g, twice, assume_unique=True)).tobytes() for g in lists]
-        return pd.DataFrame({"block": rows["block"], "bucket": rows["bucket"], "marks": marks})
+        joined = np.concatenate(lists)
+        order = np.argsort(joined)
+        begin = np.flatnonzero(np.append(True, np.diff(joined[order]) != 0))
+        distinct, counts = joined[order[begin]], np.concatenate([np.frombuffer(c, np.uint32) for c in rows["counts"]])
+        twice = distinct[np.diff(begin, append=len(joined)) > 1]
+        many = distinct[np.add.reduceat(counts[order].astype(np.int64), begin) > crowded]
+        marks, spread = ([np.packbits(np.isin(g, some, assume_unique=True)).tobytes() for g in lists] for some in (twice, many))
+        return pd.DataFrame({"block": rows["block"], "bucket": rows["bucket"], "marks": marks, "spread": spread})
 
     def segments(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
         own = Segments(block_rows(left["rows"][0].as_py()))
-        keys, _, first = deal(own.gram)
-        live = np.zeros(len(keys), bool)
-        for bucket, marks in zip(right["bucket"].to_pylist(), right["marks"].to_pylist(), strict=True):
-            a, b = first[bucket], first[bucket + 1]
-            live[a:b] = np.unpackbits(np.frombuffer(marks, np.uint8), count=b - a)
+        keys, at, first = deal(own.gram)
+        live, spread = np.zeros((2, len(keys)), bool)
+        for name, marked in (("marks", live), ("spread", spread)):
+            for bucket, marks in zip(right["bucket"].to_pylist(), right[name].to_pylist(), strict=True):
+                a, b = first[bucket], first[bucket + 1]
+                marked[a:b] = np.unpackbits(np.frombuffer(marks, np.uint8), count=b - a)
         bucket = (own.gram % np.uint64(n_buckets)).astype(np.int64)
-        at = np.searchsorted(keys, (bucket.astype(np.uint64) << np.uint64(32)) | (own.gram >> np.uint64(32)))
         # A gram that only this block has can still be in several of its documents.
         order = np.argsort(at, kind="stable")
         change = np.flatnonzero(np.diff(at[order], prepend=-1))
         if len(order):
             live |= np.minimum.reduceat(own.doc_id[order], change) != np.maximum.reduceat(own.doc_id[order], change)
-        chosen = np.flatnonzero(~own.later_copies() & live[at])
+        dealt = ~own.later_copies() & live[at]
+        chosen = np.flatnonzero(dealt & ~spread[at])
         chosen = chosen[np.argsort(bucket[chosen], kind="stable")]
         cuts = np.searchsorted(bucket[chosen], np.arange(n_buckets + 1))
         found = {"bucket": [], "block": [], "segments": []}
@@ -195,12 +220,61 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             found["bucket"].append(int(k))
             found["block"].append(key[0].as_py())
             found["segments"].append(zstandard.compress(len(s).to_bytes(4, "little") + b"".join(p.tobytes() for p in parts), 3))
+        _, window, doc_id = own.windows(np.flatnonzero(dealt & spread[at]))
+        order = np.lexsort((doc_id, window))
+        window, doc_id = window[order], doc_id[order]
+        begin = np.flatnonzero(np.append(True, window[1:] != window[:-1])[: len(window)])
+        # Of each distinct window its hash and the first and last document here that have it.
+        distinct = np.stack([window[begin], doc_id[begin].view(np.uint64), doc_id[np.append(begin[1:], len(window))[: len(begin)] - 1].view(np.uint64)])
+        bucket = (distinct[0] % np.uint64(n_buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        cuts = np.searchsorted(bucket[order], np.arange(n_buckets + 1))
+        for k in np.flatnonzero(np.diff(cuts)):
+            found["bucket"].append(n_buckets + int(k))
+            found["block"].append(key[0].as_py())
+            found["segments"].append(packed(distinct[:, order[cuts[k] : cuts[k + 1]]].ravel()))
         return pa.table(found, pa.schema([("bucket", pa.int64()), ("block", pa.int64()), ("segments", pa.binary())]))
 
+    marks = blocks.mapInArrow(grams, "bucket long, block long, grams binary, counts binary").groupBy("bucket").applyInPandas(
+        repeated, "block long, bucket long, marks binary, spread binary"
+    )
+    return blocks.groupBy("block").cogroup(marks.groupBy("block")).applyInArrow(segments, "bucket long, block long, segments binary")
+
+
+def first_documents(rows: pd.DataFrame) -> pd.DataFrame:
+    """For every block its windows that an earlier document has, each with the first document of all."""
+    parts = [unpacked(p, np.uint64).reshape(3, -1) for p in rows["segments"]]
+    window, (first, last) = np.concatenate([p[0] for p in parts]), np.concatenate([p[1:] for p in parts], 1).view(np.int64)
+    order = np.lexsort((first, window))
+    new = np.append(True, np.diff(window[order]) != 0)
+    least = np.empty_like(first)
+    least[order] = first[order[new]][np.cumsum(new) - 1]
+    cuts = np.cumsum([0, *[p.shape[1] for p in parts]])
+    known = [np.flatnonzero(last[a:b] > least[a:b]) + a for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    return pd.DataFrame({"block": rows["block"], "runs": None, "firsts": [packed(np.append(window[k], least[k].view(np.uint64))) for k in known]})
+
+
+def remove_repeats(docs: DataFrame, crowded: int = CROWDED) -> DataFrame:
+    """``docs`` with ``kept`` (the bytes that stay), ``n_bytes``, ``n_removed`` and ``n_spans`` (removed runs).
+
+    ``docs`` needs ``doc_id`` (never null) and ``text``; of columns with those
+    new names the old ones are left out. Matches never reach from one document
+    into another, and documents are compared as they came, not as they end up.
+    Null texts are empty. Rows with equal ``doc_id`` don't remove each other's
+    passages. Bytes are removed regardless of characters.
+    """
+    added = ["kept", "n_bytes", "n_removed", "n_spans"]
+    docs = docs.select(*[c for c in docs.columns if c.lower() not in added])
+    blocks = to_blocks(docs)
+    total = blocks.agg(F.sum("size")).first()[0] or 0
+    n_buckets = 1 + total // BUCKET_BYTES
+
     def matches(rows: pd.DataFrame) -> pd.DataFrame:
+        if rows["bucket"].iloc[0] >= n_buckets:
+            return first_documents(rows)
         parts: list[list[np.ndarray]] = [[], [], [], []]
-        for packed in rows["segments"]:
-            raw = zstandard.decompress(packed)
+        for sent in rows["segments"]:
+            raw = zstandard.decompress(sent)
             n = int.from_bytes(raw[:4], "little")
             for part, kind, count, offset in zip(parts, (np.uint32, np.uint32, np.int64, np.uint8), (n, n, n, -1), (4, 4 + 4 * n, 4 + 8 * n, 4 + 16 * n), strict=True):
                 part.append(np.frombuffer(raw, kind, count, offset))
@@ -231,7 +305,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         for a, b in zip(edges[:-1], edges[1:], strict=True):
             starts, ends = _runs(np.sort(place[a:b][covered[a:b]]), MIN_LENGTH)
             out.append(zstandard.compress(np.concatenate([starts, ends]).astype(np.uint32).tobytes()))
-        return pd.DataFrame({"block": rows["block"], "runs": out})
+        return pd.DataFrame({"block": rows["block"], "runs": out, "firsts": None})
 
     result = StructType([*docs.schema.fields, StructField("kept", BinaryType()), *[StructField(c, LongType()) for c in added[1:]]])
 
@@ -242,8 +316,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         change = np.zeros(len(own.data) + 1, np.int32)
         np.add.at(change, own.start[later], 1)
         np.add.at(change, own.end[later], -1)
-        for packed in right["runs"].to_pylist():
-            starts, ends = np.frombuffer(zstandard.decompress(packed), np.uint32).reshape(2, -1)
+        runs = [np.frombuffer(zstandard.decompress(r), np.uint32).reshape(2, -1) for r in right["runs"].drop_null().to_pylist()]
+        firsts = [unpacked(f, np.uint64).reshape(2, -1) for f in right["firsts"].drop_null().to_pylist()]
+        if sum(f.shape[1] for f in firsts):
+            runs.append(_runs(_later_windows(own, np.concatenate(firsts, 1)), MIN_LENGTH))
+        for starts, ends in runs:
             np.add.at(change, starts, 1)
             np.add.at(change, ends, -1)
         gone = np.cumsum(change[:-1]) > 0
@@ -259,7 +336,6 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         types = [pa.binary(), pa.int64(), pa.int64(), pa.int64()]
         return pa.Table.from_arrays([*rows.columns, *[pa.array(c, t) for c, t in zip(columns, types, strict=True)]], [*rows.schema.names, *added])
 
-    marks = blocks.mapInArrow(grams, "bucket long, block long, grams binary").groupBy("bucket").applyInPandas(repeated, "block long, bucket long, marks binary")
-    dealt = blocks.groupBy("block").cogroup(marks.groupBy("block")).applyInArrow(segments, "bucket long, block long, segments binary")
-    runs = stored(dealt.groupBy("bucket").applyInPandas(matches, "block long, runs binary"), "repeated-runs")
+    dealt = deal_segments(blocks, n_buckets, crowded)
+    runs = stored(dealt.groupBy("bucket").applyInPandas(matches, "block long, runs binary, firsts binary"), "repeated-runs")
     return blocks.groupBy("block").cogroup(runs.groupBy("block")).applyInArrow(cut, result)
