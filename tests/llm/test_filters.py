@@ -101,6 +101,12 @@ def test_url_rules_and_trust(spark):
     assert judge_urls(df.where("page_id < 0"), rules).collect() == []
 
 
+def test_distrust_reaches_hosts_far_from_every_rule(spark):
+    pages = [(i, f"http://h{i}.net/", f'<a href="http://h{i + 1}.net/">' if i < 22 else "") for i in range(23)]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    assert {r.verdict for r in judge_urls(df, [("block", "h22.net/")]).collect()} == {"block"}
+
+
 def test_spread_is_personalised_pagerank(spark):
     share = np.array([[0, 0.5, 0.5, 0], [0, 0, 1, 0], [0.25, 0, 0, 0.75], [0, 0, 0, 0]])
     edges = [("t", str(i), str(j), float(share[i, j])) for i, j in zip(*np.nonzero(share), strict=True)]

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +24,10 @@ LINK = r"""(?i)(?:href|src)\s*=\s*["']?((?:https?:)?//[^"'\s>]+)"""
 
 #: Part of a host's rank that goes on over its edges; the rest returns to the seeds.
 DAMPING = 0.7
-#: After so many steps at most DAMPING ** STEPS of all rank, under 0.4 %, is still under way.
+#: Steps that are always taken; at most DAMPING ** STEPS of all rank, under 0.4 %, is then still under way.
 STEPS = 16
+#: Steps between stored ranks.
+STRIDE = 4
 
 
 def url_host(url: Column) -> Column:
@@ -73,21 +76,39 @@ def host_edges(pages: DataFrame) -> DataFrame:
     return counted.join(out, "src").select("src", "dst", (F.col("n") / F.col("all")).alias("share"))
 
 
-def spread(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, steps: int = STEPS) -> DataFrame:
+def host_trust(ranks: DataFrame) -> DataFrame:
+    """``of_host`` with its ranks ``trust`` and ``distrust``, 0 where a walk doesn't reach it."""
+    sums = [F.coalesce(F.sum(F.when(F.col("walk") == w, F.col("rank"))), F.lit(0.0)).alias(w) for w in ("trust", "distrust")]
+    return ranks.groupBy(F.col("host").alias("of_host")).agg(*sums)
+
+
+def _settled(before: DataFrame, after: DataFrame, least_trust: float) -> bool:
+    """Whether between two states of the ranks no walk reached a new host and no host's verdict changed."""
+    if before.count() != after.count():
+        return False
+    old, new = (host_trust(r).select("of_host", (F.col("trust") >= least_trust * F.col("distrust")).alias(n)) for r, n in ((before, "old"), (after, "new")))
+    return old.join(new, "of_host").where("old <> new").isEmpty()
+
+
+def spread(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, steps: int = STEPS, least_trust: float = 1.0) -> DataFrame:
     """Personalised PageRank: ``walk``, ``host`` and ``rank``.
 
     ``edges`` has ``walk``, ``src``, ``dst`` and ``share``, ``seeds`` has
-    ``walk``, ``host`` and ``seed``; the walks don't mix.
+    ``walk``, ``host`` and ``seed``; the walks don't mix. After ``steps`` steps
+    it goes on until every host within reach has its rank and verdicts stay.
     """
     rank = seeds.select("walk", "host", F.col("seed").alias("rank"))
     back = seeds.select("walk", "host", ((1 - damping) * F.col("seed")).alias("rank"))
-    for step in range(1, steps + 1):
+    kept = rank
+    for step in count(1):
         moved = rank.withColumnRenamed("host", "src").join(edges, ["walk", "src"])
         passed = moved.select("walk", F.col("dst").alias("host"), (damping * F.col("rank") * F.col("share")).alias("rank"))
         rank = passed.unionAll(back).groupBy("walk", "host").agg(F.sum("rank").alias("rank"))
-        if step % 4 == 0:
-            rank = stored(rank, "host-rank")
-    return rank
+        if step % STRIDE == 0:
+            before, kept = kept, stored(rank, "host-rank")
+            rank = kept
+            if step >= steps and _settled(before, kept, least_trust):
+                return rank
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], least_trust: float = 1.0) -> DataFrame:
@@ -120,11 +141,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], least_trust:
     total = ruled.agg(F.count("*").alias("all"))  # one row
     seeds = stored(seeds.join(F.broadcast(total)).select("walk", "host", (F.col("n") / F.col("all")).alias("seed")), "host-seeds")
 
-    ranks = (
-        spread(edges, seeds)
-        .groupBy(F.col("host").alias("of_host"))
-        .agg(*[F.coalesce(F.sum(F.when(F.col("walk") == w, F.col("rank"))), F.lit(0.0)).alias(w) for w in ("trust", "distrust")])
-    )
+    ranks = host_trust(spread(edges, seeds, least_trust=least_trust))
     trust, distrust = (F.coalesce(F.col(w), F.lit(0.0)) for w in ("trust", "distrust"))
     own = F.when(trust >= least_trust * distrust, "allow").otherwise("block")
     return judged.join(ranks, F.col("host") == F.col("of_host"), "left").select(
