@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,10 +15,12 @@ from usagelens.llm.labelled import outside_fold
 from usagelens.llm.mixing import mix_sources
 from usagelens.llm.quality_classifier import score_quality
 from usagelens.llm.quality_rules import apply_quality_rules
+from usagelens.llm.stored import stored
 from usagelens.llm.suffix_dedup import remove_repeats
 from usagelens.llm.token_counts import add_token_counts, read_pieces
 from usagelens.llm.toxicity import score_toxicity
 from usagelens.llm.url_trust import judge_urls
+from usagelens.llm.vector_codes import MOST, compress_vectors
 from usagelens.sources.tables import read_table
 
 #: Scores from here on count as label 1.
@@ -105,3 +108,15 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     scored = score_texts(docs, learn, [F.col("doc_id"), (~learn).alias("held_out")])
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The code of each embedding, its error, the errors summed by label, and a digest of the codebooks."""
+    coded, books = compress_vectors(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel())).encode()).hexdigest()
+    coded = stored(coded, "vector-codes")
+    total = F.least(F.sum(F.col("error").cast("decimal(38,0)")), F.lit(MOST)).cast("long")
+    by_label = stored(coded.groupBy(F.col("label").alias("of_label")).agg(total.alias("label_error")), "label-errors")
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"), "label"
+    )
