@@ -13,6 +13,7 @@ from usagelens.llm.jaccard_join import link_documents
 from usagelens.llm.katz import score_texts
 from usagelens.llm.labelled import outside_fold
 from usagelens.llm.mixing import mix_sources
+from usagelens.llm.packing import pack_documents
 from usagelens.llm.quality_classifier import score_quality
 from usagelens.llm.quality_rules import apply_quality_rules
 from usagelens.llm.stored import stored
@@ -120,3 +121,11 @@ def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
         "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"), "label"
     )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4096 tokens, with a checksum of its ids."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        pieces = pack_documents(read_table(spark, data_dir, "documents"), file.read(), end_id=2)
+    length = F.floor(F.length("ids") / 4).alias("length")
+    return pieces.select("doc_id", "start", length, F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
