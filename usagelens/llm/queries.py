@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelens.llm.decontaminate import add_leaks
+from usagelens.llm.importance import sample_like
 from usagelens.llm.jaccard_join import link_documents
 from usagelens.llm.katz import score_texts
 from usagelens.llm.labelled import outside_fold
@@ -129,3 +130,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
         pieces = pack_documents(read_table(spark, data_dir, "documents"), file.read(), end_id=2)
     length = F.floor(F.length("ids") / 4).alias("length")
     return pieces.select("doc_id", "start", length, F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def target_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and its place in a sample drawn by it."""
+    docs, target = (read_table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    return sample_like(docs.select("doc_id", "text"), target).select("doc_id", "n_features", "weight", "score", "rank")
