@@ -166,3 +166,34 @@ def test_very_long_quoted_field(spark):
     df = spark.createDataFrame(lines, "file_id long, line_no int, line string")
     row = scan_csv_exports(df).first()
     assert row["platform"] == '"' * 100_000 and row["daily_time_spent_min"] == "7"
+
+
+def test_records_over_many_lines_and_blocks(spark, tmp_path):
+    from usagelens.sources.csv_files import read_csv_exports
+
+    # made-up exports: line breaks, commas and quotes inside a quoted field, read in blocks of a few lines
+    rows = [
+        [f"P{i % 5}", str(i), "Yes", "\n" * (i % 4) + f'text "{i}", more\r\n\n' * (i % 3) + "end"] for i in range(400)
+    ]
+    out = io.StringIO()
+    csv.writer(out, lineterminator="\r\n").writerows([["Platform", "Daily Time Spent (min)", "Verified Account", "Bio"], *rows])
+    (tmp_path / "a.csv").write_bytes(b"\xef\xbb\xbf \t\r\n" + out.getvalue().encode() + b"   \n")
+    (tmp_path / "b.csv").write_text("Verified Account,Platform,Daily Time Spent (min)\nNo,Last,7", newline="")
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "700")
+    try:
+        got = read_csv_exports(spark, str(tmp_path)).select("platform", "daily_time_spent_min", "verified_account", "bio").collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sorted(map(tuple, got), key=str) == sorted([*map(tuple, rows), ("Last", "7", "No", None)], key=str)
+
+
+def test_commas_between_quotes_never_split(spark):
+    from pyspark.sql import functions as F
+
+    from usagelens.sources.csv_lines import split_fields
+
+    lines = {'"a,b"c,d': ["a,bc", "d"], 'x,"",""""': ["x", "", '"'], '"open, end': ["open, end"], ",": ["", ""], '"a\nb",c': ["a\nb", "c"]}
+    got = spark.createDataFrame([(k,) for k in lines], "line string").select("line", split_fields(F.col("line"))).collect()
+    assert {r[0]: r[1] for r in got} == lines

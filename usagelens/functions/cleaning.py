@@ -21,7 +21,7 @@ MISSING_TOKENS = (
 # in any case, with surrounding white space allowed.  Group 1 is the number
 # without the white space.  Java regex: \d and \s are ASCII-only here.
 NUMBER_PATTERN = (
-    r"^\s*([+-]?(?:(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|(?i:inf|infinity)))\s*$"
+    r"^\s*([+-]?(?:(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|(?i:inf|infinity)))\s*\z"
 )
 
 FLAG_YES = "Yes"

@@ -25,7 +25,7 @@ from usagelens.operators.summary import (
 )
 from usagelens.functions.cleaning import encode_flag, parse_minutes
 from usagelens.sources.csv_lines import STATUS_OK, file_headers, scan_csv_exports, validate_csv_files
-from usagelens.sources.csv_files import read_csv_exports
+from usagelens.sources.csv_files import read_csv_records
 from usagelens.sources.tables import read_user_records
 
 DEFAULT_TABLE = "platform_analytics"
@@ -95,22 +95,20 @@ def etl_job_csv(
 
 
 def etl_job_csv_files(
-    spark: SparkSession, path: str, store, name: str = DEFAULT_TABLE, suffix: str = ""
+    spark: SparkSession,
+    path: str,
+    store,
+    name: str = DEFAULT_TABLE,
+    suffix: str = "",
+    rejected: str = REJECTED_FILES_TABLE,
 ) -> str:
     """Read CSV export files from ``path`` (file, folder or glob), summarise, replace.
 
-    Each file is read by its own header; broken files contribute nothing.
-    Returns the summary table name.
+    Each file is read by its own header, and quoted fields may hold line breaks.
+    Broken files are listed in the ``rejected`` table with their path and the
+    reason, and contribute nothing.  Returns the summary table name.
     """
-    rows = read_csv_exports(spark, path)
-    summary = summarize_clean(
-        rows.where(F.col("platform").isNotNull()).select(
-            F.col("platform").alias(KEY),
-            parse_minutes("daily_time_spent_min").alias("minutes"),
-            encode_flag("verified_account").alias("flag"),
-        )
-    )
-    return write_summary(summary, store, name, suffix)
+    return etl_job_csv(read_csv_records(spark, path), store, name, suffix, rejected)
 
 
 def quarantine_job(records: DataFrame, store, name: str = QUARANTINE_TABLE) -> str:

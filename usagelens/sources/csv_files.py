@@ -1,22 +1,28 @@
-"""CSV export files on disk, read with Spark's CSV reader.
+"""CSV export files on disk, whose quoted fields may hold line breaks.
 
-A path may be one file, a folder or a glob; Spark splits large files into
-blocks of ``spark.sql.files.maxPartitionBytes`` and reads them in parallel.
-Every file is bound by its own header: files with equal headers are read
-together, and the groups are combined by column name.  Values are text (no type
-inference); empty fields and missing-value tokens are NULL.
+A path may be one file, a folder or a glob.  Spark reads the files in blocks, so
+one large file keeps many tasks busy.  Whether a line starts a record follows
+from the number of double quotes before it in its file: quotes are counted per
+block, summed over the blocks before, and continued line by line within each
+block.  Only the lines of records that span several are then put together.
+
+The records have the form of ``csv_lines``, which binds every file by its own
+header and rejects broken files.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from usagelens.config import hadoop_path, written
-from usagelens.functions.cleaning import null_if_missing
-from usagelens.sources.csv_lines import REQUIRED_HEADERS, split_fields
+from usagelens.config import written
+from usagelens.sources.csv_lines import (
+    REQUIRED_HEADERS,
+    STATUS_MISSING_COLUMN,
+    file_headers,
+    scan_csv_exports,
+    validate_csv_files,
+)
 
 # Optional header names of an export file and the column each feeds.
 OPTIONAL_HEADERS = {
@@ -27,54 +33,70 @@ OPTIONAL_HEADERS = {
 }
 
 
-def files_by_header(spark: SparkSession, path: str) -> list[tuple[list[str], list[str]]]:
-    """Each distinct header (line 1, as fields) with the files that have it."""
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("start"),
+def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of all files: ``file_id`` (the file's path), ``line_no`` and ``line``.
+
+    A record ends at a line feed, or carriage return and line feed, outside
+    quotes.  Records of nothing but spaces and tabs are left out.  ``line_no`` is
+    where a record starts in its file, and 1 for the header, the first record.
+    A file without any record does not appear.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("at"),
-        F.regexp_replace("value", "^\ufeff|\r$", "").alias("line"),
+        F.col("value").alias("line"),
+        # 1 if the line opens or closes a quoted field that goes on over its end
+        ((F.length("value") - F.length(F.replace("value", F.lit('"')))) % 2).alias("turns"),
+    )
+    blocks = written(
+        lines.groupBy("file_id", "block").agg(F.sum("turns").alias("turns"), F.count("*").alias("n")),
+        "csv-blocks",
+    )
+    earlier = Window.partitionBy("file_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(
+        "file_id",
+        "block",
+        F.coalesce(F.sum("turns").over(earlier), F.lit(0)).alias("turns_before"),
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("lines_before"),
+    )
+    so_far = Window.partitionBy("file_id", "block").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    placed = lines.join(blocks, ["file_id", "block"]).select(
+        "file_id",
+        (F.col("lines_before") + F.count("*").over(so_far)).alias("line_no"),
+        "line",
+        "turns",
+        (F.col("turns_before") + F.sum("turns").over(so_far) - F.col("turns")).alias("before"),
+    )
+    alone = (F.col("before") % 2 == 0) & (F.col("turns") == 0)
+    parts = F.array_sort(F.collect_list(F.struct("line_no", "line")))
+    joined = (
+        placed.where(~alone)
+        .groupBy("file_id", F.floor(F.col("before") / 2))
+        .agg(F.min("line_no").alias("line_no"), F.array_join(parts["line"], "\n").alias("line"))
+        .select("file_id", "line_no", "line")
+    )
+    records = placed.where(alone).select("file_id", "line_no", "line").unionAll(joined)
+    bom = F.when(F.col("line_no") == 1, F.regexp_replace("line", "^﻿", "")).otherwise(F.col("line"))
+    records = written(
+        records.withColumn("line", F.regexp_replace(bom, r"\r\z", "")).where(r"line rlike '[^ \\t]'"), "csv-records"
     )
-    first = lines.where("start = 0").groupBy("file").agg(F.min_by("line", "at").alias("line"))
-    groups = first.groupBy(split_fields(F.col("line")).alias("header")).agg(F.sort_array(F.collect_list("file")).alias("files"))
-    return sorted((g["header"], g["files"]) for g in groups.collect())
+    first = written(records.groupBy("file_id").agg(F.min("line_no").alias("first")), "csv-first-records")
+    line_no = F.when(F.col("line_no") == F.col("first"), 1).otherwise(F.col("line_no"))
+    return records.join(first, "file_id").select("file_id", line_no.alias("line_no"), "line")
 
 
-def read_csv_exports(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def read_csv_exports(spark: SparkSession, path: str) -> DataFrame:
     """Export rows from CSV files, bound by header name, every value as text.
 
     Files that lack a required column or have a row longer than their header
     are left out; ``ValueError`` is raised when no file has the required
     columns.  An optional column is NULL where a file lacks it, and further
-    columns are ignored.  With ``multi_line``, quoted fields may hold line
-    breaks, and a file is read by one task.
+    columns are ignored.  Empty fields and missing-value tokens are NULL.
     """
-    known = REQUIRED_HEADERS | OPTIONAL_HEADERS
-    groups = []
-    for header, files in files_by_header(spark, path):
-        if not set(REQUIRED_HEADERS) <= set(header):
-            continue
-        names = [f"_{k}" for k in range(len(header))]
-        raw = (
-            spark.read.schema(", ".join(f"{c} string" for c in [*names, "_line"]))
-            .option("header", True)
-            .option("escape", '"')
-            .option("multiLine", multi_line)
-            .option("columnNameOfCorruptRecord", "_line")
-            .option("columnPruning", False)  # else rows are only split as far as needed
-            .csv([hadoop_path(spark, spark._jvm.java.net.URI(f))[1].toString() for f in files])
-        )
-        # A row of another length than the header keeps its line.
-        too_many = F.coalesce(F.size(split_fields(F.col("_line"))) > len(header), F.lit(False))
-        values = [
-            (null_if_missing(F.col(names[header.index(h)])) if h in header else F.lit(None).cast("string")).alias(c)
-            for h, c in known.items()
-        ]
-        groups.append(raw.select(*values, too_many.alias("_too_many"), F.col("_metadata.file_path").alias("_file")))
-    if not groups:
+    records = read_csv_records(spark, path)
+    headers = file_headers(records)
+    status = written(validate_csv_files(records, headers), "csv-status")
+    if status.where(F.col("status") != STATUS_MISSING_COLUMN).isEmpty():
         raise ValueError(f"no CSV header under {path} has the required columns {list(REQUIRED_HEADERS)}")
-    rows = reduce(DataFrame.unionByName, groups)
-    # Spark refuses to read the lines without a value from them.
-    files = rows.groupBy("_file").agg(F.bool_or("_too_many").alias("rejected"), F.count("platform").alias("platforms"))
-    rejected = written(files, "csv-files").where("rejected")
-    return rows.join(rejected, "_file", "left_anti").select(*known.values())
+    return scan_csv_exports(records, status, headers, REQUIRED_HEADERS | OPTIONAL_HEADERS).drop("file_id", "line_no")

@@ -28,11 +28,12 @@ REQUIRED_HEADERS = {
 }
 
 # One field per match, each match opening with the comma before its field (a
-# comma is put in front of the line): a quoted field (doubled quotes inside)
-# that ends at a comma or the line's end, else everything up to the next
-# comma.  The quoted branch never gives back what it matched, so a long field
-# needs no backtracking stack.
-_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*)'
+# comma is put in front of the line).  A field is a row of quoted parts, which may
+# hold commas and line breaks, and of other text.  Nothing that was matched is
+# given back, so a long field needs no backtracking stack.
+_FIELD = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
+# The inside of a field's opening quoted part, doubled quotes included, and what follows it.
+_QUOTED = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"?(.*)'
 
 STATUS_OK = "ok"
 STATUS_MISSING_COLUMN = "missing_column"
@@ -41,7 +42,7 @@ STATUS_TOO_MANY_FIELDS = "too_many_fields"
 
 def _clean_line(line: Column, line_no: Column) -> Column:
     """Drop a carriage return at the end and a byte-order mark opening line 1."""
-    no_cr = F.regexp_replace(line, "\r$", "")
+    no_cr = F.regexp_replace(line, r"\r\z", "")
     return F.when(line_no == 1, F.regexp_replace(no_cr, "^\ufeff", "")).otherwise(no_cr)
 
 
@@ -51,8 +52,11 @@ def split_fields(line: Column) -> Column:
     return F.transform(
         raw,
         lambda f: F.when(
-            (F.length(f) >= 2) & f.startswith('"') & f.endswith('"'),
-            F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
+            f.startswith('"'),
+            F.concat(
+                F.replace(F.regexp_extract(f, _QUOTED, 1), F.lit('""'), F.lit('"')),
+                F.regexp_extract(f, _QUOTED, 2),
+            ),
         ).otherwise(f),
     )
 
@@ -94,7 +98,7 @@ def validate_csv_files(lines: DataFrame, headers: DataFrame | None = None) -> Da
     required = F.array(*[F.lit(name) for name in REQUIRED_HEADERS])
     complete = F.coalesce(F.size(F.array_except(required, "header")) == 0, F.lit(False))
     too_many = F.col("is_data") & (F.size("fields") > F.size("header"))
-    per_file = parsed.groupBy(F.col("file_id").cast("bigint").alias("file_id")).agg(
+    per_file = parsed.groupBy("file_id").agg(
         F.bool_and(complete).alias("complete"),
         F.min(F.when(too_many, F.col("line_no"))).cast("int").alias("first_bad_line"),
         F.count_if("is_data").alias("data_rows"),
@@ -119,13 +123,17 @@ def _field(name: str) -> Column:
 
 
 def scan_csv_exports(
-    lines: DataFrame, status: DataFrame | None = None, headers: DataFrame | None = None
+    lines: DataFrame,
+    status: DataFrame | None = None,
+    headers: DataFrame | None = None,
+    columns: dict[str, str] | None = None,
 ) -> DataFrame:
     """Rows of the accepted export files, bound by header name.
 
     One row per data line of a file whose status is ok: ``file_id``,
-    ``line_no`` and the required values as text, missing fields (absent,
-    empty or a missing-value token) as NULL.  Pass ``status`` and ``headers``
+    ``line_no`` and the values of ``columns`` (header name to column, by default
+    the required ones) as text, missing fields (absent, empty or a
+    missing-value token) as NULL.  Pass ``status`` and ``headers``
     when they are already written, so they are not derived twice.
     """
     if headers is None:
@@ -135,7 +143,7 @@ def scan_csv_exports(
     ok_files = status.where(F.col("status") == STATUS_OK).select("file_id")
     accepted = _parsed(lines, headers).where("is_data").join(ok_files, "file_id", "left_semi")
     return accepted.select(
-        F.col("file_id").cast("bigint").alias("file_id"),
+        "file_id",
         F.col("line_no").cast("int").alias("line_no"),
-        *[_field(h).alias(out) for h, out in REQUIRED_HEADERS.items()],
+        *[_field(h).alias(out) for h, out in (columns or REQUIRED_HEADERS).items()],
     )
