@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from usagelens.config import new_run_dir
 from usagelens.operators import metrics, records, runlog, segments, stats, summary
+from usagelens.operators import people
 from usagelens.operators.batches import export_batch_lateness
+from usagelens.operators.changes import summary_changes
 from usagelens.operators.ranking import add_positions
 from usagelens.operators.variants import platform_key_variants
 from usagelens.plans import etl, incremental, report, runs
+from usagelens.plans.daily import DailySummary
 from usagelens.sources.csv_lines import scan_csv_exports, validate_csv_files
 from usagelens.sources.store import ParquetTableStore
 from usagelens.sources.tables import read_table, read_user_records
@@ -136,6 +139,65 @@ def etl_then_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _report_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table of the report, read back by name after the report has written all of them."""
+    store = output_store(spark, "report")
+    written = report.report_job(input_store(spark, data_dir), input_name=SUMMARY_TABLE, output_store=store)
+    return store.read(written.tables[table])
+
+
+def report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report's tables and the number of rows found in each."""
+    store = output_store(spark, "report")
+    written = report.report_job(input_store(spark, data_dir), input_name=SUMMARY_TABLE, output_store=store)
+    return report.table_sizes(store, written.tables)
+
+
+def report_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _report_table(spark, data_dir, "preview")
+
+
+def report_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _report_table(spark, data_dir, "usage")
+
+
+def report_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _report_table(spark, data_dir, "quadrants")
+
+
+def report_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _report_table(spark, data_dir, "segments")
+
+
+def report_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _report_table(spark, data_dir, "popularity")
+
+
+def report_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _report_table(spark, data_dir, "correlation")
+
+
+def report_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _report_table(spark, data_dir, "efficiency")
+
+
+def report_cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _report_table(spark, data_dir, "cluster_summary")
+
+
+def summary_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a summary of the current records would change in the stored one."""
+    return summary_changes(_stored_summary(spark, data_dir), platform_summary(spark, data_dir))
+
+
+def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary per export day after the batches have arrived in three deliveries."""
+    daily = DailySummary(spark, new_run_dir(spark, "daily"))
+    for delivery in range(3):
+        daily.load(_records(spark, data_dir).where(F.pmod("batch_id", F.lit(3)) == delivery))
+    return daily.read()
+
+
 class _StopMidway(Exception):
     pass
 
@@ -337,3 +399,14 @@ def batch_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_batch_lateness(
         _records(spark, data_dir), read_table(spark, data_dir, "export_batches")
     )
+
+
+# ---- users -----------------------------------------------------------------------
+
+
+def latest_user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return people.latest_user_summary(_records(spark, data_dir))
+
+
+def platform_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return people.platform_switches(_records(spark, data_dir))

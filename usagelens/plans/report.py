@@ -11,6 +11,7 @@ and the report tables are written from it.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -137,6 +138,15 @@ def report_job(
     return Report(names, wide)
 
 
+def table_sizes(store, tables: dict[str, str]) -> DataFrame:
+    """``report_table`` and ``row_count`` of every table of a report, each read back by its stored name."""
+    counts = [
+        store.read(name).agg(F.count("*").alias("row_count")).select(F.lit(table).alias("report_table"), "row_count")
+        for table, name in tables.items()
+    ]
+    return reduce(DataFrame.unionAll, counts)
+
+
 def etl_then_report(records: DataFrame, store, k: int = 5, seed: int = 42) -> Report:
     """Run the ETL with its defaults, then the report on the table it returned."""
     written = etl_job(records, store)
