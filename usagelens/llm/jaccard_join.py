@@ -8,7 +8,9 @@ by intersecting the sorted arrays themselves.
 
 Documents with equal sets are one node. Every tile is compared with two of its
 members first, which joins large groups of near copies without looking at all
-their pairs; after that only pairs that are not yet connected are left.
+their pairs. Tiles that still hold several groups get the sets of their members,
+one tile of those with equal members, and link them where they are: only links
+that join two groups leave the tile, fewer than it has members.
 """
 
 from __future__ import annotations
@@ -32,8 +34,8 @@ PERCENT = 80
 #: sets each of the smallest is shared with a chance of PERCENT / 100 at least,
 #: so a pair without any in common has one under 0.2 ** KEYS, or 7e-12.
 KEYS = 16
-#: Members of one side of a tile; larger tiles are cut into pairs of such sides.
-SIDE = 1024
+#: Shingles of one side of a tile; larger tiles are cut into pairs of such sides.
+SIDE_SHINGLES = 1 << 20
 
 
 def shingle_sets(texts: list[bytes], size: int = SHINGLE) -> list[np.ndarray]:
@@ -91,27 +93,46 @@ def may_link(n: np.ndarray, bits: np.ndarray, one: int, others: np.ndarray) -> n
     return (100 + PERCENT) * np.minimum(most, np.minimum(n[others], n[one])) >= PERCENT * (n[others] + n[one])
 
 
-def _tile_pairs(rows: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of different components within each tile that their bitmaps let pass."""
-    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for (_, band, side_a, side_b), tile in rows.groupby(["key", "tile", "side_a", "side_b"], sort=False):
-        n, node, component, side = (tile[c].to_numpy() for c in ("n_shingles", "node", "component", "side"))
-        if len(tile) < 2 or (component == component[0]).all():
+def linked(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two sorted sets share ``PERCENT`` of their union."""
+    common = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
+    return 100 * common >= PERCENT * (len(a) + len(b) - common)
+
+
+def _tile_bitmaps(sets: list[np.ndarray]) -> np.ndarray:
+    """Bitmaps of one width, with at least eight bits for each value of the largest set."""
+    words = 1 << max(0, (8 * max(map(len, sets)) - 1).bit_length() - 6)
+    values = np.concatenate(sets) >> np.uint64(8)
+    place = np.repeat(np.arange(len(sets)) * words, list(map(len, sets))) + ((values >> np.uint64(6)) & np.uint64(words - 1)).astype(np.int64)
+    out = np.zeros(len(sets) * words, np.uint64)
+    np.bitwise_or.at(out, place, np.uint64(1) << (values & np.uint64(63)))
+    return out.reshape(len(sets), words)
+
+
+def _tile_links(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links between different groups of each tile, until no two groups have one."""
+    found: list[tuple[int, int]] = []
+    for (_, tile, side_a, side_b), members in rows.groupby(["key", "tile", "side_a", "side_b"], sort=False):
+        node, side, home = members["node"].to_numpy(), members["side"].to_numpy(), members["band"].to_numpy() == tile
+        group = np.unique(members["component"], return_inverse=True)[1]
+        if not group.any():
             continue
-        bits, home = folded(list(tile["bits"])), tile["band"].to_numpy() == band
-        for i in range(len(tile) - 1):
-            others = np.arange(i + 1, len(tile))
-            others = others[(component[others] != component[i]) & (home[others] | home[i])]
+        sets = [np.frombuffer(x, np.uint64) for x in members["set"]]
+        n, bits = np.array(list(map(len, sets))), _tile_bitmaps(sets)
+        for i in range(len(sets) - 1):
+            open_ = (group[i + 1 :] != group[i]) & (home[i + 1 :] | home[i])
             if side_a != side_b:
-                others = others[side[others] != side[i]]
-            others = others[may_link(n, bits, i, others)] if len(others) else others
-            left.append(np.full(len(others), node[i]))
-            right.append(node[others])
-    return pd.DataFrame({"a": np.concatenate(left), "b": np.concatenate(right)}).drop_duplicates()
+                open_ &= side[i + 1 :] != side[i]
+            others = np.flatnonzero(open_) + i + 1
+            for j in others[may_link(n, bits, i, others)] if len(others) else others:
+                if group[j] != group[i] and linked(sets[i], sets[j]):
+                    found.append((node[i], node[j]))
+                    group[group == group[j]] = group[i]
+    return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The ``pairs`` of nodes that are linked, by the exact sets of one document of each."""
+def _node_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node`` and its ``set``, from one document (``doc_id``) of each of ``nodes``."""
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
@@ -119,24 +140,25 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
             same = [int(mixed(s * np.uint64(3)).sum(dtype=np.uint64).astype(np.int64)) == node for s, node in zip(sets, batch["node"].to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays([batch["node"], pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "set"]).filter(pa.array(same))
 
-    @F.pandas_udf("boolean")
-    def linked(a: pd.Series, b: pd.Series) -> pd.Series:
-        def test(x: bytes, y: bytes) -> bool:
-            both = np.sort(np.concatenate([np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)]))
-            common = int((both[1:] == both[:-1]).sum())
-            return 100 * common >= PERCENT * (len(both) - common)
+    # Rows that repeat a doc_id with another text are told apart by their sets.
+    sets = docs.select("doc_id", "text").join(nodes, "doc_id").select("node", "text").mapInArrow(sets_of, "node long, set binary")
+    return stored(sets, "jaccard-sets").dropDuplicates(["node"])
 
-        return pd.Series([test(x, y) for x, y in zip(a, b, strict=True)], dtype=bool)
+
+def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``pairs`` of nodes that are linked, by the exact sets of one document of each."""
+
+    @F.pandas_udf("boolean")
+    def linked_sets(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([linked(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) for x, y in zip(a, b, strict=True)], dtype=bool)
 
     pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "jaccard-pairs")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc_id"), "node")
-    # Rows that repeat a doc_id with another text are told apart by their sets.
-    sets = docs.select("doc_id", "text").join(needed, "doc_id").select("node", "text").mapInArrow(sets_of, "node long, set binary")
-    sets = stored(sets, "jaccard-sets").dropDuplicates(["node"])
+    sets = _node_sets(docs, needed)
     return (
         pairs.join(sets.select(F.col("node").alias("b"), F.col("set").alias("of_b")), "b")
         .join(sets.select(F.col("node").alias("a"), F.col("set").alias("of_a")), "a")
-        .where(linked("of_a", "of_b"))
+        .where(linked_sets("of_a", "of_b"))
         .select("a", "b")
     )
 
@@ -183,27 +205,36 @@ def link_documents(docs: DataFrame) -> DataFrame:
     edges = stored(_verified(first.where(passes("n_a", "n_b", "bits_a", "bits_b")), docs, nodes), "jaccard-edges")
     groups = stored(connected_components(edges), "jaccard-groups")
 
-    # Tiles that still hold several components, in sides of bounded size.
+    # Tiles that still hold several groups; of those with equal members one is enough.
     labelled = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed_tiles = labelled.groupBy("key", "tile").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi").select("key", "tile")
-    sides = F.ceil(F.col("size") / SIDE).cast("int")
+    mixed_tiles = (
+        labelled.groupBy("key", "tile")
+        .agg(
+            F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("n"),
+            F.sum("n_shingles").alias("shingles"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("members"),
+        )
+        .where("lo <> hi")
+        .groupBy("tile", "n", "shingles", "members")
+        .agg(F.min("key").alias("key"))
+        .select("key", "tile", F.ceil(F.col("shingles") / SIDE_SHINGLES).cast("int").alias("sides"))
+    )
     opened = (
-        labelled.join(mixed_tiles, ["key", "tile"])
-        .withColumn("side", F.pmod(F.xxhash64("node"), sides).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), sides - 1)))
+        labelled.join(stored(mixed_tiles, "jaccard-mixed"), ["key", "tile"])
+        .withColumn("side", F.pmod(F.xxhash64("node"), "sides").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("sides") - 1)))
         .select(
-            "key", "tile", "node", "band", "component", "side",
+            "key", "tile", "node", "band", "component", "side", "n_shingles",
             F.least("side", "other").alias("side_a"), F.greatest("side", "other").alias("side_b"),
         )
     )
     opened = stored(opened, "jaccard-open")
-    n_buckets = 8 + opened.count() // 20_000
-    compared = (
-        opened.join(sizes, "node")
+    n_buckets = 8 + (opened.agg(F.sum("n_shingles")).first()[0] or 0) // (2 * SIDE_SHINGLES)
+    sets = _node_sets(docs, opened.select("node").distinct().join(nodes.select("node", "doc_id"), "node"))
+    more = (
+        opened.drop("n_shingles").join(sets, "node")
         .groupBy(F.pmod(F.xxhash64("key", "tile", "side_a", "side_b"), F.lit(n_buckets)).alias("bucket"))
-        .applyInPandas(_tile_pairs, "a long, b long")
+        .applyInPandas(_tile_links, "a long, b long")
     )
-    more = _verified(compared, docs, nodes)
     final = connected_components(edges.unionAll(more))
 
     named = nodes.select("node", "doc_id").join(final, "node", "left").withColumn("component", F.coalesce("component", "node"))
