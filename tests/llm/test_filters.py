@@ -128,3 +128,18 @@ def test_pipeline_stages(spark, sf_dir):
     assert 0 < mixed.count() < docs.count()
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.where("doc_id is null"), sf_dir).collect() == []
+
+
+def test_items_in_capitals_of_any_script_are_found(spark):
+    item = "ΟΙ ΦΙΛΟΣΟΦΟΙ ΤΗΣ ΑΡΧΑΙΑΣ ΠΟΛΗΣ ΔΙΔΑΣΚΟΥΝ ΤΟΥΣ ΝΕΟΥΣ ΠΟΛΙΤΕΣ ΚΑΘΕ ΠΡΩΙ ΣΤΗΝ ΑΓΟΡΑ ΜΕ ΛΟΓΟΥΣ ΣΟΦΟΥΣ"
+    docs = spark.createDataFrame([(1, f"x y {item} z"), (2, "x y z")], "doc_id long, text string")
+    items = spark.createDataFrame([(5, item)], "item_id long, text string")
+    found = add_leaks(docs, items, [F.col("doc_id")]).collect()
+    assert {r.doc_id: [x.item_id for x in r.leaks] for r in found} == {1: [5], 2: []}
+
+
+def test_cut_texts_keep_their_replacement_characters(spark, sf_dir):
+    shared = "é" * 40  # matches end within the letter after it, which starts with the same byte
+    docs = spark.createDataFrame([(1, f"{shared} one"), (2, f"a � b {shared}ö two �")], "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_passages(spark, docs, sf_dir).collect()}
+    assert kept == {1: f"{shared} one", 2: "a � b  two �"}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from usagelens.llm.katz import DISCOUNTED, discounts, score_texts
 from usagelens.llm.mixing import leaf_budgets, mix_sources
 from usagelens.llm.quality_rules import apply_quality_rules
-from usagelens.llm.token_counts import add_token_counts
+from usagelens.llm.token_counts import Pieces, add_token_counts, count_tokens
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 FIELDS = "doc_id long, text string, lang string, source string, score string, n_words string"
@@ -169,3 +169,19 @@ def test_mix_reaches_its_weights(spark):
         map(tuple, mix_sources(docs.repartition(7), levels, weights, budget_share=0.5).select("doc_id", "copies").collect())
     )
     assert mix_sources(docs.where("doc_id < 0"), levels, weights).collect() == []
+
+
+def test_groups_of_weight_zero_leave_their_share_to_others(spark):
+    rows = [("x", "x/1", 1.0, 0.0, 900.0), ("x", "x/2", 1.0, 1.0, 10.0), ("y", "y/1", 1.0, 1.0, 900.0)]
+    df = spark.createDataFrame(rows, "p1 string, p2 string, w1 double, w2 double, tokens double")
+    got = {r.leaf: r.budget for r in leaf_budgets(df, 2, 400, 1.0).collect()}
+    assert got == pytest.approx({"x/2": 10, "y/1": 390})
+
+
+def test_one_very_long_word_among_many():
+    pieces = Pieces({"▁".encode(): -3.0, b"ab": -1.0, b"a": -2.0, b"abab": -1.5, b"b": -2.5})
+    words = sorted([b"ab" * 100_000 + b"z", b"a" * 300, *[b"ab%d" % i for i in range(2000)]])
+    tokens = dict(zip(words, count_tokens(words, pieces).tolist(), strict=True))
+    assert tokens[b"ab" * 100_000 + b"z"] == 50_001
+    assert tokens[b"a" * 300] == 300
+    assert tokens[b"ab7"] == 2

@@ -183,7 +183,9 @@ def add_leaks(docs: DataFrame, items: DataFrame, keep: list[Column]) -> DataFram
     found = docs.select(*keep, "text", F.lit(None).cast(LEAKS).alias("leaks"))
     for k in range(n_shards):
         rows = sorted(usable.where(shard == k).collect())
-        rows = [(i, t.lower().encode()) for i, t in rows]
+        # Lower-cased as documents are: Python's own rule differs for some letters.
+        texts = text_bytes(pc.utf8_lower(pa.array([t for _, t in rows], pa.string())))
+        rows = [(i, t) for (i, _), t in zip(rows, texts, strict=True)]
         rows = [(i, t) for i, t in rows if len(split_words([t], gaps=MARKS).hash)]
         if rows:
             found = _search(found, ItemIndex.build([i for i, _ in rows], [t for _, t in rows]))

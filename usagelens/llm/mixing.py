@@ -41,8 +41,9 @@ def leaf_budgets(leaves: DataFrame, depth: int, budget: int | Column, max_epochs
     what is left, which one pass over the siblings in order of tokens per
     weight settles.
     """
-    have = {0: leaves.agg((F.sum("tokens") * max_epochs).alias("room"), F.sum("tokens").alias("tokens"))}
-    level = have[0].select(
+    # What lies below a group of weight 0 can't be used by the groups above it either.
+    leaves = leaves.where(" and ".join(f"w{k} > 0" for k in range(1, depth + 1)))
+    level = leaves.agg((F.sum("tokens") * max_epochs).alias("room")).select(
         F.lit("").alias("parent"), F.least(F.lit(budget) if isinstance(budget, int) else budget, F.col("room")).alias("given")
     )
     for k in range(1, depth + 1):
@@ -53,8 +54,7 @@ def leaf_budgets(leaves: DataFrame, depth: int, budget: int | Column, max_epochs
         order = Window.partitionBy("parent").orderBy(F.col("room") / F.col("weight"), "node")
         before, after = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(0, Window.unboundedFollowing)
         shared = (
-            nodes.where("weight > 0")
-            .join(level, "parent")
+            nodes.join(level, "parent")
             .withColumn("left", F.col("given") - F.coalesce(F.sum("room").over(before), F.lit(0.0)))
             .withColumn("rate", F.col("left") / F.sum("weight").over(after))
             # The first group that isn't emptied sets the rate of all after it.

@@ -22,12 +22,15 @@ from usagelens.llm.textbytes import hash_sums, range_hashes, split_words, text_b
 WORD_MARK = "▁".encode()
 #: Score of a byte that no piece covers, below that of any piece.
 BYTE_SCORE = -20.0
+#: Words of more bytes share no prefix worth a trie and are counted one by one.
+LONG_WORD = 256
 
 
 class Pieces:
     """Scores of vocabulary pieces, found by the hash of their bytes."""
 
     def __init__(self, scores: dict[bytes, float]):
+        self.by_piece = scores
         self.lengths = sorted({len(p) for p in scores if p})
         joined = np.frombuffer(b"".join(scores), np.uint8)
         ends = np.cumsum([len(p) for p in scores])
@@ -75,11 +78,33 @@ def read_pieces(model: str | Path) -> dict[bytes, float]:
     return {v.id_to_piece(i).encode(): -float(np.log(rank + 2)) for rank, i in enumerate(plain)}
 
 
+def count_long_word(word: bytes, pieces: Pieces) -> int:
+    """Tokens of one word's best segmentation, in time that grows with its length."""
+    best, used = [0.0], [0]
+    for end in range(1, len(word) + 1):
+        score, count = best[-1] + BYTE_SCORE, used[-1] + 1
+        for size in pieces.lengths:
+            if size > end:
+                break
+            own = pieces.by_piece.get(word[end - size : end])
+            if own is not None and best[end - size] + own > score:
+                score, count = best[end - size] + own, used[end - size] + 1
+        best.append(score)
+        used.append(count)
+    return used[-1]
+
+
 def count_tokens(words: list[bytes], pieces: Pieces) -> np.ndarray:
     """Tokens of each word's best segmentation; ``words`` are distinct and sorted."""
     n = len(words)
     if not n:
         return np.zeros(0, np.int64)
+    long = np.array([len(w) > LONG_WORD for w in words])
+    if long.any():
+        out = np.zeros(n, np.int64)
+        out[long] = [count_long_word(w, pieces) for w in words if len(w) > LONG_WORD]
+        out[~long] = count_tokens([w for w in words if len(w) <= LONG_WORD], pieces)
+        return out
     data = np.frombuffer(b"".join(words), np.uint8)
     length = np.array([len(w) for w in words])
     begin = np.cumsum(length) - length

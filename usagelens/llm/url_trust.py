@@ -28,6 +28,8 @@ DAMPING = 0.7
 STEPS = 16
 #: Steps between stored ranks.
 STRIDE = 4
+#: Trust and distrust that differ by less than this part are equal: the order of a sum must not decide.
+TIE = 1e-9
 
 
 def url_host(url: Column) -> Column:
@@ -82,11 +84,15 @@ def host_trust(ranks: DataFrame) -> DataFrame:
     return ranks.groupBy(F.col("host").alias("of_host")).agg(*sums)
 
 
+def trusted(trust: Column, distrust: Column, least_trust: float) -> Column:
+    return trust >= (1 - TIE) * least_trust * distrust
+
+
 def _settled(before: DataFrame, after: DataFrame, least_trust: float) -> bool:
     """Whether between two states of the ranks no walk reached a new host and no host's verdict changed."""
     if before.count() != after.count():
         return False
-    old, new = (host_trust(r).select("of_host", (F.col("trust") >= least_trust * F.col("distrust")).alias(n)) for r, n in ((before, "old"), (after, "new")))
+    old, new = (host_trust(r).select("of_host", trusted(F.col("trust"), F.col("distrust"), least_trust).alias(n)) for r, n in ((before, "old"), (after, "new")))
     return old.join(new, "of_host").where("old <> new").isEmpty()
 
 
@@ -143,7 +149,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], least_trust:
 
     ranks = host_trust(spread(edges, seeds, least_trust=least_trust))
     trust, distrust = (F.coalesce(F.col(w), F.lit(0.0)) for w in ("trust", "distrust"))
-    own = F.when(trust >= least_trust * distrust, "allow").otherwise("block")
+    own = F.when(trusted(trust, distrust, least_trust), "allow").otherwise("block")
     return judged.join(ranks, F.col("host") == F.col("of_host"), "left").select(
         "page_id", "host", "path", "by_rule.rule", F.coalesce("by_rule.verdict", own).alias("verdict"),
         trust.alias("trust"), distrust.alias("distrust"),
