@@ -45,8 +45,10 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
     """Texts without the passages that an earlier document has; what loses all of its text goes."""
     out, back = _carried(docs)
     cut = remove_repeats(docs.select("doc_id", "text", *out))
-    # A match can end within a character, whose other bytes are dropped as well.
-    valid = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
+    # A match can end within a character, whose other bytes are dropped as well. They turn
+    # into U+FFFD; those that the text had before stand aside as a code that no text uses.
+    held = F.replace(F.col("kept").cast("string"), F.lit("\ufffd"), F.lit("\ufdd0"))
+    valid = F.replace(F.replace(F.make_valid_utf8(held), F.lit("\ufffd"), F.lit("")), F.lit("\ufdd0"), F.lit("\ufffd"))
     text = F.when(F.col("n_removed") > 0, valid).otherwise(F.col("text")).alias("text")
     kept = cut.where("n_removed = 0 or n_removed < n_bytes").withColumn("text", text)
     own = dict(zip(docs.columns, back, strict=True)) | {"text": F.col("text")}
