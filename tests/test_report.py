@@ -191,3 +191,51 @@ def test_jdbc_column_types_parse(spark):
     types = JdbcTableStore(spark, "jdbc:none", string_type="VARCHAR(9)").column_types(df)
     assert types == "`a b` VARCHAR(9)"
     assert spark._jvm.org.apache.spark.sql.types.StructType.fromDDL(types).fieldNames()[0] == "a b"
+
+
+def test_every_table_of_the_report(spark, stored, rows, scratch):
+    source = ParquetTableStore(spark, f"{scratch}/in")
+    name = source.write_replace(stored, "summary")
+    target = ParquetTableStore(spark, f"{scratch}/out")
+    for _ in range(2):
+        written = report.report_job(source, input_name=name, output_store=target)
+    sizes = {r.report_table: r.row_count for r in report.table_sizes(target, written.tables).collect()}
+    tables = {t: target.read(n).collect() for t, n in written.tables.items()}
+    assert sizes == {t: len(found) for t, found in tables.items()}
+    assert sizes["correlation"] == 9
+    assert all(sizes[t] == len(rows) for t in ("preview", "usage", "quadrants", "segments", "popularity", "efficiency"))
+
+    # Columns that the tables copy or derive, each against the stored row.
+    own = {r[KEY]: r for r in rows}
+    wide = {r[KEY]: r for r in written.wide.collect()}
+
+    def rounded(v, digits):
+        return v if v is None or not math.isfinite(v) else float(np.rint(v * 10**digits)) / 10**digits
+
+    for r in tables["preview"]:
+        s = own[r[KEY]]
+        assert tuple(r) == (s[KEY], rounded(s[HOURS], 2), rounded(s[RATIO], 2), s[USERS])
+    for r in tables["usage"]:
+        s = own[r[KEY]]
+        assert tuple(r)[:3] == (s[KEY], s[HOURS], s[RATIO])
+        if s[HOURS] is None:
+            assert r.hours_label is None
+        elif s[HOURS] < 1e15:
+            assert r.hours_label == f"{rounded(s[HOURS], 1)} ч"
+    for r in tables["efficiency"]:
+        s = own[r[KEY]]
+        value = None if s[HOURS] is None or s[USERS] == 0 else s[HOURS] / (s[USERS] / 1000)
+        assert r.Hours_per_1k_Users == value
+        assert r.efficiency_label == (None if value is None else str(rounded(value, 2)))
+    popular = sorted(rows, key=lambda r: (-r[USERS], r[KEY].encode()))
+    assert [r[KEY] for r in sorted(tables["popularity"], key=lambda r: r.rank_position)] == [r[KEY] for r in popular]
+    members = {}
+    for r in tables["segments"]:
+        assert tuple(r)[:4] == tuple(own[r[KEY]])
+        assert r.Cluster == (None if wide[r[KEY]].Cluster is None else str(wide[r[KEY]].Cluster))
+        members.setdefault(r.Cluster, []).append(r)
+    for r in tables["cluster_summary"]:
+        group = members[str(r.Cluster)]
+        assert r.Total_Users == sum(m[USERS] for m in group)
+        assert r.Platforms == ", ".join(sorted((m[KEY] for m in group), key=str.encode))
+        assert abs(r.Avg_Usage - np.mean([m[HOURS] for m in group])) <= 0.00501
