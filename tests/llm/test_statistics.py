@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from usagelens.llm.katz import DISCOUNTED, discounts, score_texts
 from usagelens.llm.mixing import leaf_budgets, mix_sources
 from usagelens.llm.quality_rules import apply_quality_rules
-from usagelens.llm.token_counts import Pieces, add_token_counts, count_tokens
+from usagelens.llm.token_counts import Pieces, add_token_counts, count_tokens, expected_uses, learn_scores
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 FIELDS = "doc_id long, text string, lang string, source string, score string, n_words string"
@@ -146,6 +146,45 @@ def test_token_counts_equal_a_search_word_by_word(docs, rows):
     assert sorted(map(tuple, add_token_counts(docs, pieces, [F.col("doc_id")]).collect())) == sorted(want)
 
 
+def _segmentations(word, pieces):
+    """Every way to cut ``word`` into pieces and single bytes, with its probability; ``None`` is a byte."""
+    if not word:
+        yield [], 1.0
+    for p, q in [(None, math.exp(-20)), *pieces.items()]:
+        size = len(p or b"x")
+        if word and (p is None or word.startswith(p)):
+            for rest, r in _segmentations(word[size:], pieces):
+                yield [p, *rest], q * r
+
+
+def test_expected_uses_equal_all_segmentations():
+    rng = random.Random(5)
+    pieces = {p: rng.uniform(0.01, 0.3) for p in (b"a", b"b", b"ab", b"ba", b"aba", b"bb", b"c")}
+    words = sorted({bytes(rng.choice(b"abcd") for _ in range(rng.randrange(1, 8))) for _ in range(60)})
+    times = np.array([rng.randrange(1, 9) for _ in words])
+    want = Counter()
+    for word, n in zip(words, times.tolist(), strict=True):
+        ways = list(_segmentations(word, pieces))
+        total = sum(q for _, q in ways)
+        for way, q in ways:
+            for p in way:
+                want[p] += n * q / total
+    got = expected_uses(words, times, Pieces({p: math.log(q) for p, q in pieces.items()}))
+    assert got == pytest.approx([want[p] for p in pieces])
+    assert expected_uses([], np.zeros(0), Pieces({b"a": -1.0})).tolist() == [0.0]
+
+
+def test_learnt_scores_follow_the_texts(spark):
+    texts = ["cats cat dogs", "cat cats " * 40, None, "", " \n", "dog" * 200]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    pieces = ["▁cat".encode(), b"s", "▁c".encode(), b"at", b"dog", b"zebra"]
+    scores = learn_scores(docs, pieces)
+    assert sum(map(math.exp, scores.values())) == pytest.approx(1)
+    assert max(scores, key=scores.get) == b"dog" and scores[b"zebra"] == min(scores.values())
+    assert scores["▁cat".encode()] > scores[b"s"] > scores[b"at"]
+    assert learn_scores(docs.where("text = 'x'"), pieces) == pytest.approx(dict.fromkeys(pieces, -math.log(6)))
+
+
 def test_shortages_go_to_siblings_first(spark):
     leaves = [("x", "x/1", 1.0, 1.0, 10.0), ("x", "x/2", 1.0, 1.0, 1000.0), ("y", "y/1", 1.0, 3.0, 500.0), ("y", "y/2", 1.0, 1.0, 500.0)]
     df = spark.createDataFrame(leaves, "p1 string, p2 string, w1 double, w2 double, tokens double")

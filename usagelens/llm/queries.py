@@ -19,7 +19,7 @@ from usagelens.llm.quality_classifier import score_quality
 from usagelens.llm.quality_rules import apply_quality_rules
 from usagelens.llm.stored import stored
 from usagelens.llm.suffix_dedup import remove_repeats
-from usagelens.llm.token_counts import add_token_counts, read_pieces
+from usagelens.llm.token_counts import add_token_counts, learn_scores, read_pieces
 from usagelens.llm.toxicity import score_toxicity
 from usagelens.llm.url_trust import judge_urls
 from usagelens.llm.vector_codes import MOST, compress_vectors
@@ -72,9 +72,13 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words and tokens of each text; the vocabulary is in the folder that ``TOKENIZER_DIR`` names."""
+    """Words and tokens of each text, with piece probabilities learnt from all texts.
+
+    The vocabulary is in the folder that ``TOKENIZER_DIR`` names.
+    """
+    docs = read_table(spark, data_dir, "documents")
     pieces = read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return add_token_counts(read_table(spark, data_dir, "documents"), pieces, [F.col("doc_id")])
+    return add_token_counts(docs, learn_scores(docs, pieces), [F.col("doc_id")])
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,9 @@ The distinct words of many texts form a trie. The best segmentation of a prefix
 is the same for all words that begin with it, so the forward pass of the Viterbi
 search runs once per trie node, for all nodes of one depth at a time. Each
 word's count stands at its last node; a text's count is the sum over its words.
+
+How probable each piece is, is learnt from the texts themselves: the same trie
+gives the expected uses of every piece over all segmentations, round by round.
 """
 
 from __future__ import annotations
@@ -15,15 +18,19 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from usagelens.llm.stored import stored
 from usagelens.llm.textbytes import hash_sums, range_hashes, split_words, text_bytes, text_chunks
 
 #: Stands before every word, as the vocabulary's pieces have it.
 WORD_MARK = "▁".encode()
-#: Score of a byte that no piece covers, below that of any piece.
-BYTE_SCORE = -20.0
+#: Highest score of a byte that no piece covers, and how far it stays below that of any piece.
+BYTE_SCORE, BYTE_GAP = -20.0, 8.0
 #: Words of more bytes share no prefix worth a trie and are counted one by one.
 LONG_WORD = 256
+#: Rounds in which the pieces' probabilities are learnt.
+ROUNDS = 5
 
 
 class Pieces:
@@ -37,8 +44,10 @@ class Pieces:
         starts = np.append(0, ends[:-1])
         keys = range_hashes(hash_sums(joined), starts, ends)
         values = np.array(list(scores.values()), np.float64)
+        self.byte_score = min(BYTE_SCORE, values.min(initial=0) - BYTE_GAP)
         self.bits = max(4, int(np.ceil(np.log2(4 * len(scores) + 1))))
-        self.keys, self.scores = np.zeros(1 << self.bits, np.uint64), np.full(1 << self.bits, -np.inf)
+        self.keys, self.numbers = np.zeros(1 << self.bits, np.uint64), np.full(1 << self.bits, -1, np.int32)
+        self.scores = np.append(values, -np.inf)  # the last is that of number -1, no piece
         self.probes = 0
         left = np.arange(len(keys))
         while len(left):  # each round settles what finds its place free
@@ -46,43 +55,73 @@ class Pieces:
             free = self.keys[at] == 0
             self.keys[at[free]] = keys[left[free]]
             won = free & (self.keys[at] == keys[left])
-            self.scores[at[won]] = values[left[won]]
+            self.numbers[at[won]] = left[won]
             left, self.probes = left[~won], self.probes + 1
 
     def _place(self, keys: np.ndarray, probe: int) -> np.ndarray:
         return ((keys + np.uint64(probe)) & np.uint64((1 << self.bits) - 1)).astype(np.int64)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
-        """The score of each key's piece, or minus infinity."""
-        found = np.full(len(keys), -np.inf)
+        """The number of each key's piece, or -1."""
+        found = np.full(len(keys), -1, np.int32)
         open_ = np.arange(len(keys))
         for probe in range(self.probes):
             at = self._place(keys[open_], probe)
             there = self.keys[at]
             hit = there == keys[open_]
-            found[open_[hit]] = self.scores[at[hit]]
+            found[open_[hit]] = self.numbers[at[hit]]
             open_ = open_[~hit & (there != 0)]
             if not len(open_):
                 break
         return found
 
 
-def read_pieces(model: str | Path) -> dict[bytes, float]:
-    """Pieces of a sentencepiece vocabulary with unigram scores.
-
-    A merge vocabulary has ranks instead of probabilities; frequencies fall
-    about as one over the rank, so minus the logarithm of the rank is the score.
-    """
+def read_pieces(model: str | Path) -> list[bytes]:
+    """The pieces of a sentencepiece vocabulary that stand for text."""
     v = sentencepiece.SentencePieceProcessor(model_file=str(model))
-    plain = [i for i in range(v.get_piece_size()) if not (v.is_control(i) or v.is_unknown(i) or v.is_byte(i) or v.is_unused(i))]
-    return {v.id_to_piece(i).encode(): -float(np.log(rank + 2)) for rank, i in enumerate(plain)}
+    special = v.is_control, v.is_unknown, v.is_byte, v.is_unused
+    return [v.id_to_piece(i).encode() for i in range(v.get_piece_size()) if not any(kind(i) for kind in special)]
+
+
+class Trie:
+    """The prefixes of ``words``, which are distinct and sorted."""
+
+    def __init__(self, words: list[bytes]):
+        data = np.frombuffer(b"".join(words), np.uint8)
+        self.length = np.array([len(w) for w in words])
+        self.begin = np.cumsum(self.length) - self.length
+        self.sums = hash_sums(data)
+        self.shared = np.zeros(len(words), np.int64)  # bytes in common with the word before
+        begin, length, shared = self.begin, self.length, self.shared
+        going = np.arange(1, len(words))
+        while len(going):
+            at = shared[going]
+            going = going[(at < length[going]) & (at < length[going - 1])]
+            going = going[data[begin[going] + shared[going]] == data[begin[going - 1] + shared[going]]]
+            shared[going] += 1
+
+    def nodes(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's node at ``depth``, -1 for shorter words, and a word of each node."""
+        alive = np.flatnonzero(self.length >= depth)
+        node = np.full(len(self.length), -1, np.int32)
+        # A word without this prefix ends the run of words that share it.
+        new = self.shared[alive] < depth
+        new[0] = True
+        new[1:] |= np.diff(alive) > 1
+        node[alive] = np.cumsum(new) - 1
+        return node, alive[new]
+
+    def endings(self, first: np.ndarray, depth: int, size: int) -> np.ndarray:
+        """Hashes of the last ``size`` bytes of the nodes at ``depth``."""
+        end = self.begin[first] + depth
+        return range_hashes(self.sums, end - size, end)
 
 
 def count_long_word(word: bytes, pieces: Pieces) -> int:
     """Tokens of one word's best segmentation, in time that grows with its length."""
     best, used = [0.0], [0]
     for end in range(1, len(word) + 1):
-        score, count = best[-1] + BYTE_SCORE, used[-1] + 1
+        score, count = best[-1] + pieces.byte_score, used[-1] + 1
         for size in pieces.lengths:
             if size > end:
                 break
@@ -105,50 +144,116 @@ def count_tokens(words: list[bytes], pieces: Pieces) -> np.ndarray:
         out[long] = [count_long_word(w, pieces) for w in words if len(w) > LONG_WORD]
         out[~long] = count_tokens([w for w in words if len(w) <= LONG_WORD], pieces)
         return out
-    data = np.frombuffer(b"".join(words), np.uint8)
-    length = np.array([len(w) for w in words])
-    begin = np.cumsum(length) - length
-    sums = hash_sums(data)
-
-    shared = np.zeros(n, np.int64)  # bytes in common with the word before
-    going = np.arange(1, n)
-    while len(going):
-        at = shared[going]
-        going = going[(at < length[going]) & (at < length[going - 1])]
-        going = going[data[begin[going] + shared[going]] == data[begin[going - 1] + shared[going]]]
-        shared[going] += 1
-
-    tokens = np.zeros(n, np.int64)
+    trie, tokens = Trie(words), np.zeros(n, np.int64)
     longest = pieces.lengths[-1] if pieces.lengths else 1
     # By depth: each word's node, and the nodes' scores and counts. Only as many
     # depths stay as the longest piece reaches back.
     nodes = {0: (np.zeros(n, np.int32), np.zeros(1), np.zeros(1, np.int32))}
-    for depth in range(1, int(length.max()) + 1):
-        alive = np.flatnonzero(length >= depth)
-        node = np.full(n, -1, np.int32)
-        # A word without this prefix ends the run of words that share it.
-        new = shared[alive] < depth
-        new[0] = True
-        new[1:] |= np.diff(alive) > 1
-        node[alive] = np.cumsum(new) - 1
-        first = alive[new]
+    for depth in range(1, int(trie.length.max()) + 1):
+        node, first = trie.nodes(depth)
         before, score, count = nodes[depth - 1]
-        best, used = score[before[first]] + BYTE_SCORE, count[before[first]] + 1
+        best, used = score[before[first]] + pieces.byte_score, count[before[first]] + 1
         for size in pieces.lengths:
             if size > depth:
                 break
             before, score, count = nodes[depth - size]
-            end = begin[first] + depth
-            total = score[before[first]] + pieces.find(range_hashes(sums, end - size, end))
+            total = score[before[first]] + pieces.scores[pieces.find(trie.endings(first, depth, size))]
             better = total > best
             best[better], used[better] = total[better], count[before[first]][better] + 1
         nodes[depth] = node, best, used
         nodes.pop(depth - longest, None)
-        ends = np.flatnonzero(length == depth)
+        ends = np.flatnonzero(trie.length == depth)
         tokens[ends] = used[node[ends]]
     return tokens
 
 
+def expected_uses(words: list[bytes], times: np.ndarray, pieces: Pieces) -> np.ndarray:
+    """How often each piece is expected in ``words`` that occur ``times`` times, over all their segmentations.
+
+    ``words`` are distinct and sorted. Going down the trie sums the probability
+    of every prefix. Going up, what reaches a node is shared among the pieces
+    that may end there, and moves on to where they begin.
+    """
+    uses = np.zeros(len(pieces.scores))  # the last counts the bytes that no piece covers
+    if not words:
+        return uses[:-1]
+    trie = Trie(words)
+    nodes, scores, steps = [np.zeros(len(words), np.int32)], [np.zeros(1)], [[]]
+    for depth in range(1, int(trie.length.max()) + 1):
+        node, first = trie.nodes(depth)
+        before = nodes[-1][first]
+        total = scores[-1][before] + pieces.byte_score
+        found = [(1, np.arange(len(first)), before, np.full(len(first), len(uses) - 1), total.copy())]
+        for size in pieces.lengths:
+            if size > depth:
+                break
+            piece = pieces.find(trie.endings(first, depth, size))
+            hit = np.flatnonzero(piece >= 0)
+            before = nodes[depth - size][first[hit]]
+            score = scores[depth - size][before] + pieces.scores[piece[hit]]
+            total[hit] = np.logaddexp(total[hit], score)
+            found.append((size, hit, before, piece[hit], score))
+        nodes.append(node)
+        scores.append(total)
+        steps.append(found)
+    reached = [np.zeros(len(s)) for s in scores]
+    for depth in range(len(nodes) - 1, 0, -1):
+        ends = np.flatnonzero(trie.length == depth)
+        reached[depth][nodes[depth][ends]] += times[ends]
+        for size, at, before, piece, score in steps[depth]:
+            share = reached[depth][at] * np.exp(score - scores[depth][at])
+            uses += np.bincount(piece, share, len(uses))
+            reached[depth - size] += np.bincount(before, share, len(reached[depth - size]))
+    return uses[:-1]
+
+
+def word_table(docs: DataFrame) -> DataFrame:
+    """Every distinct ``word`` of the texts with its mark and how many ``times`` it occurs.
+
+    Words beyond ``LONG_WORD`` bytes are cut into stretches of that size.
+    """
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_chunks(batches):
+            w = split_words(text_bytes(batch["text"]), lower=False)
+            _, first, times = np.unique(w.hash, return_index=True, return_counts=True)
+            whole, found = w.data.tobytes(), []
+            for a, b, n in zip(w.start[first].tolist(), w.end[first].tolist(), times.tolist(), strict=True):
+                word = WORD_MARK + whole[a:b]
+                found += [(word[k : k + LONG_WORD], n) for k in range(0, len(word), LONG_WORD)]
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], t) for k, t in enumerate((pa.binary(), pa.int64()))], ["word", "times"])
+
+    return docs.select("text").mapInArrow(words, "word binary, times long").groupBy("word").agg(F.sum("times").alias("times"))
+
+
+def learn_scores(docs: DataFrame, pieces: list[bytes], rounds: int = ROUNDS) -> dict[bytes, float]:
+    """Log probabilities of ``pieces`` under which the words of all texts are likely.
+
+    All pieces begin as equals. Each round counts their expected uses in every
+    distinct word, sums them in Spark and makes them the new probabilities; one
+    use is added to each, so that pieces without any keep a score. Only one
+    number per piece reaches the driver. Without texts, all stay equal.
+    """
+    words = stored(word_table(docs), "distinct-words")
+    scores = dict.fromkeys(pieces, -float(np.log(max(1, len(pieces)))))
+    pieces = list(scores)
+    for _ in range(rounds):
+
+        def uses(batches: Iterator[pa.RecordBatch], scores: dict[bytes, float] = scores) -> Iterator[pa.RecordBatch]:
+            known, total = Pieces(scores), np.zeros(len(scores))
+            for batch in batches:
+                batch = batch.sort_by("word")
+                total += expected_uses(batch["word"].to_pylist(), batch["times"].to_numpy(), known)
+            used = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["piece", "uses"])
+
+        counts = np.ones(len(pieces))
+        for piece, n in words.mapInArrow(uses, "piece long, uses double").groupBy("piece").agg(F.sum("uses")).collect():
+            counts[piece] += n
+        scores = dict(zip(pieces, np.log(counts / counts.sum()).tolist(), strict=True))
+    return scores
+
+
 class WordCounts:
     """Token counts of words met so far in this Python process, by hash; forgotten when they are too many."""
 
