@@ -30,24 +30,25 @@ BYTE_SCORE, BYTE_GAP = -20.0, 8.0
 #: Words of more bytes share no prefix worth a trie and are counted one by one.
 LONG_WORD = 256
 #: Rounds in which the pieces' probabilities are learnt.
-ROUNDS = 5
+ROUNDS = 3
 
 
 class Pieces:
-    """Scores of vocabulary pieces, found by the hash of their bytes."""
+    """Scores of vocabulary pieces, found by the hash of their bytes.
+
+    The endings of all pieces are in the table too: a longer piece can only end
+    where a shorter ending is one of these.
+    """
 
     def __init__(self, scores: dict[bytes, float]):
-        self.by_piece = scores
-        self.lengths = sorted({len(p) for p in scores if p})
-        joined = np.frombuffer(b"".join(scores), np.uint8)
-        ends = np.cumsum([len(p) for p in scores])
-        starts = np.append(0, ends[:-1])
-        keys = range_hashes(hash_sums(joined), starts, ends)
-        values = np.array(list(scores.values()), np.float64)
-        self.byte_score = min(BYTE_SCORE, values.min(initial=0) - BYTE_GAP)
-        self.bits = max(4, int(np.ceil(np.log2(4 * len(scores) + 1))))
-        self.keys, self.numbers = np.zeros(1 << self.bits, np.uint64), np.full(1 << self.bits, -1, np.int32)
-        self.scores = np.append(values, -np.inf)  # the last is that of number -1, no piece
+        numbers = {p: k for k, p in enumerate(scores)}
+        endings = {p[k:] for p in scores for k in range(1, len(p))}.difference(numbers)
+        self.longest = max(map(len, scores), default=0)
+        known = [*scores, *endings]
+        ends = np.cumsum([len(p) for p in known], dtype=np.int64)
+        keys = range_hashes(hash_sums(np.frombuffer(b"".join(known), np.uint8)), np.append(0, ends)[:-1], ends)
+        self.bits = max(4, int(np.ceil(np.log2(2 * len(known) + 1))))
+        self.keys, self.numbers = np.zeros(1 << self.bits, np.uint64), np.full(1 << self.bits, -2, np.int32)
         self.probes = 0
         left = np.arange(len(keys))
         while len(left):  # each round settles what finds its place free
@@ -55,15 +56,21 @@ class Pieces:
             free = self.keys[at] == 0
             self.keys[at[free]] = keys[left[free]]
             won = free & (self.keys[at] == keys[left])
-            self.numbers[at[won]] = left[won]
+            self.numbers[at[won]] = np.where(left[won] < len(scores), left[won], -1)
             left, self.probes = left[~won], self.probes + 1
+        self.score_by(scores)
+
+    def score_by(self, scores: dict[bytes, float]) -> None:
+        """Takes new scores for the same pieces, in the same order."""
+        self.by_piece, self.scores = scores, np.array(list(scores.values()), np.float64)
+        self.byte_score = min(BYTE_SCORE, self.scores.min(initial=0) - BYTE_GAP)
 
     def _place(self, keys: np.ndarray, probe: int) -> np.ndarray:
         return ((keys + np.uint64(probe)) & np.uint64((1 << self.bits) - 1)).astype(np.int64)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
-        """The number of each key's piece, or -1."""
-        found = np.full(len(keys), -1, np.int32)
+        """The number of each key's piece, -1 for the ending of a piece, or -2."""
+        found = np.full(len(keys), -2, np.int32)
         open_ = np.arange(len(keys))
         for probe in range(self.probes):
             at = self._place(keys[open_], probe)
@@ -111,10 +118,17 @@ class Trie:
         node[alive] = np.cumsum(new) - 1
         return node, alive[new]
 
-    def endings(self, first: np.ndarray, depth: int, size: int) -> np.ndarray:
-        """Hashes of the last ``size`` bytes of the nodes at ``depth``."""
-        end = self.begin[first] + depth
-        return range_hashes(self.sums, end - size, end)
+    def pieces_at(self, first: np.ndarray, depth: int, pieces: Pieces) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """By size, the nodes at ``depth`` that a piece ends at, and the pieces' numbers."""
+        end, going = self.begin[first] + depth, np.arange(len(first))
+        for size in range(1, min(depth, pieces.longest) + 1):
+            number = pieces.find(range_hashes(self.sums, end[going] - size, end[going]))
+            hit = number >= 0
+            if hit.any():
+                yield size, going[hit], number[hit]
+            going = going[number > -2]
+            if not len(going):
+                return
 
 
 def count_long_word(word: bytes, pieces: Pieces) -> int:
@@ -122,9 +136,7 @@ def count_long_word(word: bytes, pieces: Pieces) -> int:
     best, used = [0.0], [0]
     for end in range(1, len(word) + 1):
         score, count = best[-1] + pieces.byte_score, used[-1] + 1
-        for size in pieces.lengths:
-            if size > end:
-                break
+        for size in range(1, min(end, pieces.longest) + 1):
             own = pieces.by_piece.get(word[end - size : end])
             if own is not None and best[end - size] + own > score:
                 score, count = best[end - size] + own, used[end - size] + 1
@@ -145,7 +157,6 @@ def count_tokens(words: list[bytes], pieces: Pieces) -> np.ndarray:
         out[~long] = count_tokens([w for w in words if len(w) <= LONG_WORD], pieces)
         return out
     trie, tokens = Trie(words), np.zeros(n, np.int64)
-    longest = pieces.lengths[-1] if pieces.lengths else 1
     # By depth: each word's node, and the nodes' scores and counts. Only as many
     # depths stay as the longest piece reaches back.
     nodes = {0: (np.zeros(n, np.int32), np.zeros(1), np.zeros(1, np.int32))}
@@ -153,15 +164,14 @@ def count_tokens(words: list[bytes], pieces: Pieces) -> np.ndarray:
         node, first = trie.nodes(depth)
         before, score, count = nodes[depth - 1]
         best, used = score[before[first]] + pieces.byte_score, count[before[first]] + 1
-        for size in pieces.lengths:
-            if size > depth:
-                break
+        for size, at, piece in trie.pieces_at(first, depth, pieces):
             before, score, count = nodes[depth - size]
-            total = score[before[first]] + pieces.scores[pieces.find(trie.endings(first, depth, size))]
-            better = total > best
-            best[better], used[better] = total[better], count[before[first]][better] + 1
+            start = before[first[at]]
+            total = score[start] + pieces.scores[piece]
+            better = total > best[at]
+            best[at[better]], used[at[better]] = total[better], count[start[better]] + 1
         nodes[depth] = node, best, used
-        nodes.pop(depth - longest, None)
+        nodes.pop(depth - max(1, pieces.longest), None)
         ends = np.flatnonzero(trie.length == depth)
         tokens[ends] = used[node[ends]]
     return tokens
@@ -174,7 +184,7 @@ def expected_uses(words: list[bytes], times: np.ndarray, pieces: Pieces) -> np.n
     of every prefix. Going up, what reaches a node is shared among the pieces
     that may end there, and moves on to where they begin.
     """
-    uses = np.zeros(len(pieces.scores))  # the last counts the bytes that no piece covers
+    uses = np.zeros(len(pieces.scores) + 1)  # the last counts the bytes that no piece covers
     if not words:
         return uses[:-1]
     trie = Trie(words)
@@ -184,15 +194,11 @@ def expected_uses(words: list[bytes], times: np.ndarray, pieces: Pieces) -> np.n
         before = nodes[-1][first]
         total = scores[-1][before] + pieces.byte_score
         found = [(1, np.arange(len(first)), before, np.full(len(first), len(uses) - 1), total.copy())]
-        for size in pieces.lengths:
-            if size > depth:
-                break
-            piece = pieces.find(trie.endings(first, depth, size))
-            hit = np.flatnonzero(piece >= 0)
-            before = nodes[depth - size][first[hit]]
-            score = scores[depth - size][before] + pieces.scores[piece[hit]]
-            total[hit] = np.logaddexp(total[hit], score)
-            found.append((size, hit, before, piece[hit], score))
+        for size, at, piece in trie.pieces_at(first, depth, pieces):
+            before = nodes[depth - size][first[at]]
+            score = scores[depth - size][before] + pieces.scores[piece]
+            total[at] = np.logaddexp(total[at], score)
+            found.append((size, at, before, piece, score))
         nodes.append(node)
         scores.append(total)
         steps.append(found)
@@ -202,7 +208,7 @@ def expected_uses(words: list[bytes], times: np.ndarray, pieces: Pieces) -> np.n
         reached[depth][nodes[depth][ends]] += times[ends]
         for size, at, before, piece, score in steps[depth]:
             share = reached[depth][at] * np.exp(score - scores[depth][at])
-            uses += np.bincount(piece, share, len(uses))
+            np.add.at(uses, piece, share)
             reached[depth - size] += np.bincount(before, share, len(reached[depth - size]))
     return uses[:-1]
 
@@ -234,23 +240,24 @@ def learn_scores(docs: DataFrame, pieces: list[bytes], rounds: int = ROUNDS) ->
     use is added to each, so that pieces without any keep a score. Only one
     number per piece reaches the driver. Without texts, all stay equal.
     """
-    words = stored(word_table(docs), "distinct-words")
+    words = stored(word_table(docs).sortWithinPartitions("word"), "distinct-words")
     scores = dict.fromkeys(pieces, -float(np.log(max(1, len(pieces)))))
-    pieces = list(scores)
+    known = Pieces(scores)
     for _ in range(rounds):
 
-        def uses(batches: Iterator[pa.RecordBatch], scores: dict[bytes, float] = scores) -> Iterator[pa.RecordBatch]:
-            known, total = Pieces(scores), np.zeros(len(scores))
+        def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(len(known.scores))
             for batch in batches:
                 batch = batch.sort_by("word")
                 total += expected_uses(batch["word"].to_pylist(), batch["times"].to_numpy(), known)
             used = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["piece", "uses"])
 
-        counts = np.ones(len(pieces))
+        counts = np.ones(len(scores))
         for piece, n in words.mapInArrow(uses, "piece long, uses double").groupBy("piece").agg(F.sum("uses")).collect():
             counts[piece] += n
-        scores = dict(zip(pieces, np.log(counts / counts.sum()).tolist(), strict=True))
+        scores = dict(zip(scores, np.log(counts / counts.sum()).tolist(), strict=True))
+        known.score_by(scores)
     return scores
 
 
@@ -292,8 +299,10 @@ def add_token_counts(docs: DataFrame, scores: dict[bytes, float], keep: list[Col
     tokens. Rows are counted one by one, so repeated ones agree.
     """
 
+    pieces = Pieces(scores)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = WordCounts(Pieces(scores))
+        seen = WordCounts(pieces)
         for batch in text_chunks(batches):
             w = split_words(text_bytes(batch["text"]), lower=False)
             sums = np.append(0, np.cumsum(seen.of(w.data, w.hash, w.start, w.end)))
