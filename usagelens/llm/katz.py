@@ -27,6 +27,8 @@ from usagelens.llm.textbytes import split_words, text_bytes
 
 #: Hashes of the marks before and after every text. The end is a token, the start is not.
 START, END = np.uint64(1), np.uint64(2)
+#: Makes one 64-bit key of the numbers of two words.
+PAIR = np.uint64(0x9E3779B97F4A7C15)
 #: Counts up to this are discounted.
 DISCOUNTED = 5
 BUCKET_BYTES = 6 << 20
@@ -111,7 +113,7 @@ def score_texts(docs: DataFrame, learn: Column, keep: list[Column]) -> DataFrame
         lists = [np.frombuffer(k, np.uint64) for k in rows["keys"]]
         keys, place = np.unique(np.concatenate(lists), return_inverse=True)
         counts = np.bincount(place, np.concatenate([unpacked(c, np.uint32) for c in rows["counts"]])).astype(np.int64)
-        number = np.empty(len(keys), np.uint32)
+        number = np.empty(len(keys), np.int64)
         number[np.argsort(-counts, kind="stable")] = np.arange(len(keys)) * n_buckets + int(rows["bucket"].iloc[0])
         cuts = np.cumsum([len(x) for x in lists])[:-1]
         real = keys != START
@@ -141,7 +143,7 @@ def score_texts(docs: DataFrame, learn: Column, keep: list[Column]) -> DataFrame
         pairs, pair = np.unique(t.before * len(t.keys) + t.word, return_inverse=True)
         one, two = np.divmod(pairs, len(t.keys))
         spread = 1 + counts[one] // SPREAD
-        bucket = (number[one].astype(np.int64) + number[two] % spread * 7919) % n_buckets
+        bucket = (number[one] + number[two] % spread * 7919) % n_buckets
         order = np.lexsort((number[two], number[one], bucket))
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
@@ -150,30 +152,30 @@ def score_texts(docs: DataFrame, learn: Column, keep: list[Column]) -> DataFrame
     def pairs(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
         t = block_tokens(block_rows(left["rows"][0].as_py()))
         answers = list(zip(*[right[c].to_pylist() for c in ("bucket", "a", "b")], strict=True))
-        number, counts = placed(t, answers, np.uint32, 1), placed(t, answers, np.int64, 2)
+        number, counts = placed(t, answers, np.int64, 1), placed(t, answers, np.int64, 2)
         one, two, bucket, pair = block_pairs(t, number, counts)
         learnt = np.bincount(pair[t.learn], minlength=len(one)).astype(np.uint32)
         cuts = np.searchsorted(bucket, np.arange(n_buckets + 1))
         full = np.flatnonzero(np.diff(cuts))
-        columns = number[one], number[two], counts[two].astype(np.uint32), learnt
+        columns = number[one], number[two], counts[two], learnt
         out = {"bucket": full, "block": np.full(len(full), key[0].as_py())}
         out |= {c: [packed(v[cuts[k] : cuts[k + 1]]) for k in full] for c, v in zip(("one", "two", "own", "n"), columns, strict=True)}
         return pa.table(out)
 
     def count_pairs(rows: pd.DataFrame) -> pd.DataFrame:
         """Each block's pair counts (kind 1), and sums over the pairs of each first word (kind 2) with how many pairs have which count."""
-        one, two, own, n = ([unpacked(x, np.uint32) for x in rows[c]] for c in ("one", "two", "own", "n"))
-        cuts = np.cumsum([len(x) for x in one])[:-1]
-        keys = np.concatenate(one).astype(np.uint64) << np.uint64(32) | np.concatenate(two)
-        keys, first, place = np.unique(keys, return_index=True, return_inverse=True)
-        counts = np.bincount(place, np.concatenate(n)).astype(np.int64)
-        out = [(b, 1, k, packed(counts[p].astype(np.uint32)), None, None) for b, k, p in zip(rows["block"], rows["bucket"], np.split(place, cuts), strict=True)]
+        cuts = np.cumsum([len(unpacked(x, np.uint32)) for x in rows["n"]])[:-1]
+        one, two, own = (np.concatenate([unpacked(x, np.int64) for x in rows[c]]) for c in ("one", "two", "own"))
+        keys = one.astype(np.uint64) * PAIR + two.astype(np.uint64)
+        _, first, place = np.unique(keys, return_index=True, return_inverse=True)
+        counts = np.bincount(place, np.concatenate([unpacked(x, np.uint32) for x in rows["n"]])).astype(np.int64)
+        out = [(b, 1, k, packed(counts[p]), None, None) for b, k, p in zip(rows["block"], rows["bucket"], np.split(place, cuts), strict=True)]
         live = counts > 0
-        context, at = np.unique((keys[live] >> np.uint64(32)).astype(np.int64), return_inverse=True)
+        context, at = np.unique(one[first][live], return_inverse=True)
         small = np.minimum(counts[live], DISCOUNTED + 1)
         sums = [np.bincount(at, small == r, minlength=len(context)) for r in range(1, DISCOUNTED + 1)]
         sums.append(np.bincount(at, counts[live] * (counts[live] > DISCOUNTED), minlength=len(context)))
-        sums.append(np.bincount(at, own_probability(np.concatenate(own)[first][live].astype(float)), minlength=len(context)))
+        sums.append(np.bincount(at, own_probability(own[first][live]), minlength=len(context)))
         histogram = np.bincount(np.minimum(counts, DISCOUNTED + 2), minlength=DISCOUNTED + 3).tolist()
         home = context % n_buckets
         for k in np.unique(home):
@@ -197,7 +199,7 @@ def score_texts(docs: DataFrame, learn: Column, keep: list[Column]) -> DataFrame
             np.add.at(total.T, place, np.concatenate(parts, 1).T)
         out = []
         for block, a, b in zip(asked["block"], asked["a"], asked["b"], strict=True):
-            own, context = unpacked(a, np.uint32).astype(np.int64), unpacked(b, np.int64)
+            own, context = unpacked(a, np.int64), unpacked(b, np.int64)
             weight, scale = np.ones(len(own)), np.ones(len(own))
             at = np.searchsorted(number, own)
             known = np.flatnonzero(np.isin(own, number))
@@ -215,10 +217,10 @@ def score_texts(docs: DataFrame, learn: Column, keep: list[Column]) -> DataFrame
         kinds: dict[int, list[tuple]] = {0: [], 1: [], 3: []}
         for kind, *x in zip(*[right[c].to_pylist() for c in ("kind", "bucket", "a", "b")], strict=True):
             kinds[kind].append(x)
-        number, counts = placed(t, kinds[0], np.uint32, 1), placed(t, kinds[0], np.int64, 2)
+        number, counts = placed(t, kinds[0], np.int64, 1), placed(t, kinds[0], np.int64, 2)
         weight, scale = (placed(t, kinds[3], np.float64, side) for side in (1, 2))
         pair = block_pairs(t, number, counts)[3]
-        n = np.concatenate([unpacked(x[1], np.uint32) for x in sorted(kinds[1], key=lambda x: x[0])])[pair].astype(np.int64)
+        n = np.concatenate([unpacked(x[1], np.int64) for x in sorted(kinds[1], key=lambda x: x[0])])[pair]
         own = own_probability(counts[t.word])
         after = discount[np.where(n <= DISCOUNTED, n, 0)] * n / np.maximum(counts[t.before], 1) * scale[t.before]
         probability = np.where(n > 0, after, weight[t.before] * own)

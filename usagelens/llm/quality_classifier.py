@@ -21,20 +21,18 @@ from usagelens.llm.textbytes import text_bytes, text_chunks
 
 #: Labelled documents of each class that are learnt from, at most.
 PER_CLASS = 1500
-DICT_BYTES = 96 << 10
-#: Pieces of one text that a dictionary is trained on, at most.
-PER_TEXT = 8
+DICT_BYTES = 192 << 10
 #: Texts are compressed in pieces, so that a long text's own past does not outweigh the dictionary.
 PIECE = 1024
 LEVEL = 3
 
 
 def build_dictionary(texts: list[bytes], size: int = DICT_BYTES) -> zstandard.ZstdCompressionDict:
-    """A dictionary trained on pieces from all over the texts, at most ``PER_TEXT`` of each.
+    """A dictionary trained on all pieces of the texts.
 
-    Too few texts to train on become the dictionary themselves.
+    Texts too short to train on become the dictionary themselves.
     """
-    pieces = [t[i : i + PIECE] for t in texts for i in range(0, len(t), max(PIECE, len(t) // PER_TEXT))]
+    pieces = [t[i : i + PIECE] for t in texts for i in range(0, len(t), PIECE)]
     try:
         words = zstandard.train_dictionary(size, pieces, level=LEVEL)
     except zstandard.ZstdError:
