@@ -46,3 +46,13 @@ def packed(values: np.ndarray) -> bytes:
 def unpacked(data: bytes, kind: type) -> np.ndarray:
     size = np.dtype(kind).itemsize
     return np.frombuffer(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(size, -1).T.tobytes(), kind)
+
+
+def packed_counts(values: np.ndarray) -> bytes:
+    """Whole numbers from 0 on, in as few bytes each as the largest needs."""
+    kind = np.min_scalar_type(int(values.max(initial=0)))
+    return bytes([kind.itemsize]) + packed(values.astype(kind))
+
+
+def unpacked_counts(data: bytes) -> np.ndarray:
+    return unpacked(data[1:], f"u{data[0]}").astype(np.int64)

@@ -21,14 +21,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from usagelens.llm.blocks import block_rows, packed, to_blocks, unpacked
+from usagelens.llm.blocks import block_rows, packed, packed_counts, to_blocks, unpacked, unpacked_counts
 from usagelens.llm.stored import stored
 from usagelens.llm.textbytes import split_words, text_bytes
 
 #: Hashes of the marks before and after every text. The end is a token, the start is not.
 START, END = np.uint64(1), np.uint64(2)
-#: Makes one 64-bit key of the numbers of two words.
-PAIR = np.uint64(0x9E3779B97F4A7C15)
 #: Counts up to this are discounted.
 DISCOUNTED = 5
 BUCKET_BYTES = 6 << 20
@@ -105,21 +103,21 @@ def score_texts(docs: DataFrame, learn: Column, keep: list[Column]) -> DataFrame
                 counts[t.keys == START] = (t.learn & (t.keys[t.word] == END)).sum()
                 bucket = t.keys % np.uint64(n_buckets)
                 own = [np.flatnonzero(bucket == k) for k in range(n_buckets)]
-                found = [(k, block, t.keys[i].tobytes(), packed(counts[i])) for k, i in enumerate(own) if len(i)]
+                found = [(k, block, t.keys[i].tobytes(), packed_counts(counts[i])) for k, i in enumerate(own) if len(i)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found, strict=True)], ["bucket", "block", "keys", "counts"])
 
     def vocabulary(rows: pd.DataFrame) -> pd.DataFrame:
         """Numbers of words, small ones for frequent words, and their counts; in the first row how many words and tokens there are."""
         lists = [np.frombuffer(k, np.uint64) for k in rows["keys"]]
         keys, place = np.unique(np.concatenate(lists), return_inverse=True)
-        counts = np.bincount(place, np.concatenate([unpacked(c, np.uint32) for c in rows["counts"]])).astype(np.int64)
+        counts = np.bincount(place, np.concatenate([unpacked_counts(c) for c in rows["counts"]])).astype(np.int64)
         number = np.empty(len(keys), np.int64)
         number[np.argsort(-counts, kind="stable")] = np.arange(len(keys)) * n_buckets + int(rows["bucket"].iloc[0])
         cuts = np.cumsum([len(x) for x in lists])[:-1]
         real = keys != START
         out = pd.DataFrame({"block": rows["block"], "kind": 0, "bucket": rows["bucket"], "n_words": 0, "n_tokens": 0})
-        out["a"] = [packed(number[p]) for p in np.split(place, cuts)]
-        out["b"] = [packed(counts[p]) for p in np.split(place, cuts)]
+        out["a"] = [packed_counts(number[p]) for p in np.split(place, cuts)]
+        out["b"] = [packed_counts(counts[p]) for p in np.split(place, cuts)]
         out.loc[out.index[0], ["n_words", "n_tokens"]] = (counts[real] > 0).sum(), counts[real].sum()
         return out
 
@@ -135,7 +133,7 @@ def score_texts(docs: DataFrame, learn: Column, keep: list[Column]) -> DataFrame
         """Answers by bucket put back in the order of ``t.keys``."""
         out, bucket = np.zeros(len(t.keys), kind), t.keys % np.uint64(n_buckets)
         order = np.argsort(bucket, kind="stable")
-        out[order] = np.concatenate([unpacked(x[side], kind) for x in sorted(answers, key=lambda x: x[0])])
+        out[order] = np.concatenate([unpacked_counts(x[side]) if kind is np.int64 else unpacked(x[side], kind) for x in sorted(answers, key=lambda x: x[0])])
         return out
 
     def block_pairs(t: Tokens, number: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -159,17 +157,19 @@ def score_texts(docs: DataFrame, learn: Column, keep: list[Column]) -> DataFrame
         full = np.flatnonzero(np.diff(cuts))
         columns = number[one], number[two], counts[two], learnt
         out = {"bucket": full, "block": np.full(len(full), key[0].as_py())}
-        out |= {c: [packed(v[cuts[k] : cuts[k + 1]]) for k in full] for c, v in zip(("one", "two", "own", "n"), columns, strict=True)}
+        out |= {c: [packed_counts(v[cuts[k] : cuts[k + 1]]) for k in full] for c, v in zip(("one", "two", "own", "n"), columns, strict=True)}
         return pa.table(out)
 
     def count_pairs(rows: pd.DataFrame) -> pd.DataFrame:
         """Each block's pair counts (kind 1), and sums over the pairs of each first word (kind 2) with how many pairs have which count."""
-        cuts = np.cumsum([len(unpacked(x, np.uint32)) for x in rows["n"]])[:-1]
-        one, two, own = (np.concatenate([unpacked(x, np.int64) for x in rows[c]]) for c in ("one", "two", "own"))
-        keys = one.astype(np.uint64) * PAIR + two.astype(np.uint64)
+        lists = {c: [unpacked_counts(x) for x in rows[c]] for c in ("one", "two", "own", "n")}
+        cuts = np.cumsum([len(x) for x in lists["n"]])[:-1]
+        one, two, own, n = map(np.concatenate, lists.values())
+        # In the order of the blocks' lists, which sorts fast; beyond 64 bits a hash.
+        keys = one.astype(np.uint64) * np.uint64(int(two.max()) + 1 | 1) + two.astype(np.uint64)
         _, first, place = np.unique(keys, return_index=True, return_inverse=True)
-        counts = np.bincount(place, np.concatenate([unpacked(x, np.uint32) for x in rows["n"]])).astype(np.int64)
-        out = [(b, 1, k, packed(counts[p]), None, None) for b, k, p in zip(rows["block"], rows["bucket"], np.split(place, cuts), strict=True)]
+        counts = np.bincount(place, n).astype(np.int64)
+        out = [(b, 1, k, packed_counts(counts[p]), None, None) for b, k, p in zip(rows["block"], rows["bucket"], np.split(place, cuts), strict=True)]
         live = counts > 0
         context, at = np.unique(one[first][live], return_inverse=True)
         small = np.minimum(counts[live], DISCOUNTED + 1)
@@ -180,7 +180,7 @@ def score_texts(docs: DataFrame, learn: Column, keep: list[Column]) -> DataFrame
         home = context % n_buckets
         for k in np.unique(home):
             chosen = home == k
-            out.append((0, 2, int(k), packed(context[chosen]), packed(np.stack(sums)[:, chosen].ravel()), histogram))
+            out.append((0, 2, int(k), packed_counts(context[chosen]), packed(np.stack(sums)[:, chosen].ravel()), histogram))
             histogram = None
         return pd.DataFrame(out, columns=["block", "kind", "bucket", "a", "b", "histogram"])
 
@@ -191,7 +191,7 @@ def score_texts(docs: DataFrame, learn: Column, keep: list[Column]) -> DataFrame
 
     def weights(key: tuple, asked: pd.DataFrame, sums: pd.DataFrame) -> pd.DataFrame:
         """For the words each block asked about, their backoff weights and scales."""
-        number = np.concatenate([np.zeros(0, np.int64), *[unpacked(x, np.int64) for x in sums["a"]]])
+        number = np.concatenate([np.zeros(0, np.int64), *[unpacked_counts(x) for x in sums["a"]]])
         parts = [unpacked(x, np.float64).reshape(DISCOUNTED + 2, -1) for x in sums["b"]]
         number, place = np.unique(number, return_inverse=True)
         total = np.zeros((DISCOUNTED + 2, len(number)))
@@ -199,7 +199,7 @@ def score_texts(docs: DataFrame, learn: Column, keep: list[Column]) -> DataFrame
             np.add.at(total.T, place, np.concatenate(parts, 1).T)
         out = []
         for block, a, b in zip(asked["block"], asked["a"], asked["b"], strict=True):
-            own, context = unpacked(a, np.int64), unpacked(b, np.int64)
+            own, context = unpacked_counts(a), unpacked_counts(b)
             weight, scale = np.ones(len(own)), np.ones(len(own))
             at = np.searchsorted(number, own)
             known = np.flatnonzero(np.isin(own, number))
@@ -220,7 +220,7 @@ def score_texts(docs: DataFrame, learn: Column, keep: list[Column]) -> DataFrame
         number, counts = placed(t, kinds[0], np.int64, 1), placed(t, kinds[0], np.int64, 2)
         weight, scale = (placed(t, kinds[3], np.float64, side) for side in (1, 2))
         pair = block_pairs(t, number, counts)[3]
-        n = np.concatenate([unpacked(x[1], np.int64) for x in sorted(kinds[1], key=lambda x: x[0])])[pair]
+        n = np.concatenate([unpacked_counts(x[1]) for x in sorted(kinds[1], key=lambda x: x[0])])[pair]
         own = own_probability(counts[t.word])
         after = discount[np.where(n <= DISCOUNTED, n, 0)] * n / np.maximum(counts[t.before], 1) * scale[t.before]
         probability = np.where(n > 0, after, weight[t.before] * own)
