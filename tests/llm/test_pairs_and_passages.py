@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from usagelens.llm import jaccard_join
 from usagelens.llm.blocks import to_blocks
 from usagelens.llm.jaccard_join import link_documents
 from usagelens.llm.suffix_dedup import CROWDED, deal_segments, remove_repeats
@@ -50,6 +51,21 @@ def test_links_equal_those_of_all_pairs(spark):
     assert sorted(map(tuple, got)) == sorted((i, len(sets[i]), component[i]) for i, *_ in rows)
 
 
+def test_texts_that_share_one_passage_are_not_sent_whole(spark, monkeypatch):
+    rng, asked, whole = random.Random(4), [], jaccard_join._node_sets
+    shared = _words(rng, 12)
+    rows = [(i, " ".join(_words(rng, 30) + shared + _words(rng, 30)), "own", 1) for i in range(60)]
+
+    def counted(docs, nodes):
+        asked.append(nodes.count())
+        return whole(docs, nodes)
+
+    monkeypatch.setattr(jaccard_join, "_node_sets", counted)
+    got = link_documents(spark.createDataFrame(rows, FIELDS)).collect()
+    assert sorted(r["component_id"] for r in got) == list(range(60))
+    assert asked == [0, 0]
+
+
 def test_no_documents_to_link(spark):
     assert link_documents(spark.createDataFrame([], FIELDS)).collect() == []
 
