@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from usagelens.llm.katz import DISCOUNTED, discounts, score_texts
+from usagelens.llm.katz import DISCOUNTED, backoff, backoff_of, discounts, score_texts
 from usagelens.llm.mixing import leaf_budgets, mix_sources
 from usagelens.llm.quality_rules import apply_quality_rules
 from usagelens.llm.token_counts import Pieces, add_token_counts, count_tokens, expected_uses, learn_scores
@@ -122,6 +122,18 @@ def test_katz_scores_equal_a_plain_model(docs, rows):
         assert r.score == pytest.approx(score)
 
 
+def test_backoff_of_many_words_at_once():
+    number, words, context = np.array([2, 5, 9]), np.array([5, 0, 9, 7, 2, 11, 5]), np.array([6, 3, 8, 1, 4, 2, 6])
+    types = np.array([[1, 2, 1], [0, 1, 1], [1, 0, 0], [0, 0, 1], [0, 0, 0]])
+    sums, discount = np.vstack([types, [0, 2, 1], [0.1, 0.2, 0.3]]), np.array([1, 0.4, 0.6, 0.7, 0.8, 0.9])
+    weight, scale = backoff_of(words, context, number, sums, discount)
+    for k, word in enumerate(words):
+        s = sums[:, number == word]
+        one = backoff(context[k : k + 1], s[:-2], s[-2], s[-1], discount) if s.size else (1, 1)
+        assert (weight[k], scale[k]) == pytest.approx([float(np.squeeze(x)) for x in one])
+    assert all(x.tolist() == [1] * 7 for x in backoff_of(words, context, number[:0], sums[:, :0], discount))
+
+
 def test_katz_without_documents_to_learn_from(docs):
     got = score_texts(docs, F.lit(None).cast("boolean"), [F.col("doc_id")]).collect()
     assert all(r.n_known == 0 and r.train_tokens == 0 and math.isfinite(r.score) for r in got)
