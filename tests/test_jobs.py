@@ -181,6 +181,33 @@ def test_loader_keeps_few_states_and_raises_on_unreadable_progress(spark, recs,
     assert _rows(store.read("platform_analytics")) == before
 
 
+def test_loader_publishes_every_batch_without_jobs_of_its_own(spark, tmp_path, monkeypatch):
+    fields = "batch_id long, platform string, daily_time_spent_min string, verified_account string"
+    rows = [(b, f"p{b * k % 5}", str(b + k), "Yes" if k % 2 else "No") for b in range(2, 13) for k in range(4) if b != 7]
+    recs = spark.createDataFrame(rows, fields)
+    # The first batch and one in the middle have no records.
+    batches = spark.range(1, 13).selectExpr("id AS batch_id", "timestamp_seconds(id) AS received_at")
+    store = ParquetTableStore(spark, f"{tmp_path}/tables")
+    seen = []
+    publish = incremental.IncrementalSummaryLoader._publish_prepared
+
+    def checked(self, summaries, committed):
+        spark.sparkContext.setJobGroup("publish", "")
+        publish(self, summaries, committed)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        seen.append(committed[0])
+        _same_summary(store.read("platform_analytics"), summary.platform_summary(recs.where(F.col("batch_id") <= committed[0])))
+
+    monkeypatch.setattr(incremental.IncrementalSummaryLoader, "_publish_prepared", checked)
+    monkeypatch.setattr(incremental, "STEPS_AT_ONCE", 3)
+    load = incremental.IncrementalSummaryLoader
+    assert load(spark, f"{tmp_path}/state", store).run(recs, batches, max_batches=5) == 5
+    assert load(spark, f"{tmp_path}/state", store).run(recs, batches) == 7
+    assert seen == list(range(1, 13))
+    # Only the summary without any platform was written by a job.
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("publish")) <= 2
+
+
 def test_partitioned_summary_reads_only_its_columns(spark, sf_dir):
     df = summary.platform_summary_partitioned(read_user_records(spark, sf_dir))
     plan = df._jdf.queryExecution().executedPlan().toString()
