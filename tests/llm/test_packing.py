@@ -41,6 +41,24 @@ def test_words_encode_as_whole_texts_do(encoder, texts):
     assert got == [_ids(encoder.tokenizer, t) for t in texts]
 
 
+def test_a_repeated_word_is_looked_up_once(definition):
+    class Counted(dict):
+        asked = 0
+
+        def get(self, *key):
+            self.asked += 1
+            return super().get(*key)
+
+        def __getitem__(self, key):
+            self.asked += 1
+            return super().__getitem__(key)
+
+    encoder = WordEncoder(definition)
+    encoder.known = Counted()
+    encoder.encode([b"one word " * 500, b"another word " * 500])
+    assert encoder.known.asked <= 6
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.integers(1, 30), max_size=8), st.integers(1, 60))
 def test_no_choice_of_lengths_comes_closer(lengths, room):
