@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from usagelens.llm import textbytes, toxicity
 from usagelens.llm.decontaminate import add_leaks
 from usagelens.llm.quality_classifier import score_quality
 from usagelens.llm.toxicity import language_thresholds, score_toxicity, train_cnn, word_ids
@@ -45,6 +46,22 @@ def test_classifiers_on_held_out_texts(labelled, score, label):
     assert score(docs.where("doc_id < 0"), labels, F.lit(True), [F.col("doc_id")]).collect() == []
 
 
+def test_toxicity_is_learnt_by_a_task(labelled, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("training in the driver keeps its memory for good")
+
+    monkeypatch.setattr(toxicity, "train_cnn", refuse)
+    docs, labels = labelled
+    got = {r.doc_id: r.toxic for r in score_toxicity(docs, labels, F.col("doc_id") < 400, [F.col("doc_id")]).collect()}
+    assert 0 < sum(got.values()) < len(got)
+
+
+def test_short_texts_need_small_tables(monkeypatch):
+    monkeypatch.setattr(textbytes, "_powers", [np.ones(1, np.uint64)] * 2)
+    assert len(textbytes.split_words([b"a few words"]).hash) == 3
+    assert sum(p.nbytes for p in textbytes._powers) < 10_000
+
+
 def test_toxicity_of_a_text_does_not_depend_on_its_neighbours():
     rng = random.Random(2)
     texts = [" ".join(rng.choice(["one", "two", "six", "ten"]) for _ in range(rng.randrange(40))).encode() for _ in range(200)]
